@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftoff.operators import flatten as flat_ops
+from liftoff.operators import history as H
 from liftoff.operators import integrity as I
+from liftoff.operators import pages as P
 from liftoff.operators import star as star_ops
 from liftoff.plans import analytics as A
 from liftoff.plans import load as L
+from liftoff.plans import model as M
 from liftoff.plans.feed_plan import FeedPlan
 from liftoff.schema import (
     DIMENSIONS,
@@ -30,7 +33,7 @@ from liftoff.schema import (
 )
 from liftoff.session import fresh_dir
 from liftoff.sources.archive import raw_page_archive as archive_rows
-from liftoff.sources.feed import read_feed, read_page_log, read_table
+from liftoff.sources.feed import distinct_landing_rows, read_feed, read_page_log, read_table
 from liftoff.sources.warehouse import Warehouse
 
 
@@ -346,3 +349,84 @@ def mission_orbit_distribution(spark: SparkSession, tables_dir: str) -> DataFram
 def shared_mission_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _plan(spark, tables_dir)
     return A.shared_mission_launches(_launch(p), p.star.mission)
+
+
+# ------------------------------------------------------ landings and history
+
+
+def _every_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat records of every landing, exact repeated deliveries once."""
+    return flat_ops.flatten_records(distinct_landing_rows(read_feed(spark, tables_dir)))
+
+
+def latest_launch_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most recently landed valid version of every upstream launch id."""
+    return H.latest_versions(_every_landing(spark, tables_dir))
+
+
+def upcoming_launch_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Launches still in the future at their latest landing, soonest first."""
+    latest = H.latest_versions(_every_landing(spark, tables_dir))
+    return (
+        latest.where(F.col("launch_time") > F.col("landed_at"))
+        .select("api_id", "launch_name", "launch_time", "status_id", "location_id", "landed_at")
+        .orderBy("launch_time", "api_id")
+    )
+
+
+def launch_upsert_by_api_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges every landing into a table keyed by api_id, newer versions winning."""
+    wh = new_warehouse(spark)
+    L.merge_newest(wh, L.LAUNCH_BY_API_ID, _every_landing(spark, tables_dir))
+    return wh.table(L.LAUNCH_BY_API_ID).select(*H.VERSION_COLUMNS)
+
+
+def net_slip_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.net_slips(_every_landing(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.status_transitions(_every_landing(spark, tables_dir))
+
+
+def location_counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the validity history of each site's copied launch counter and returns it."""
+    wh = new_warehouse(spark)
+    wh.replace(L.COUNTER_HISTORY, H.counter_history(_every_landing(spark, tables_dir)))
+    return wh.table(L.COUNTER_HISTORY)
+
+
+def page_shift_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.page_shift_duplicates(_plan(spark, tables_dir).flat)
+
+
+def duplicate_launch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.duplicate_launches(_plan(spark, tables_dir).kept)
+
+
+def dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.dimension_conflicts(_plan(spark, tables_dir).kept, DIMENSIONS)
+
+
+def launch_cadence_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.launch_cadence(_launch(_plan(spark, tables_dir)))
+
+
+def approx_launch_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.approx_gap_quantiles(_launch(_plan(spark, tables_dir)))
+
+
+def page_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.page_accounting(read_page_log(spark, tables_dir))
+
+
+def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.late_pages(read_page_log(spark, tables_dir))
+
+
+def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains on flown launches and scores the launches not flown yet."""
+    p = _plan(spark, tables_dir)
+    s = p.star
+    features = M.launch_features(s.launch, s.rocket, s.location, s.mission).checkpoint(eager=True)
+    return M.score_unflown(M.fit(features), features)

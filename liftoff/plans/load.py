@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.operators.flatten import mark_page_acceptance
+from liftoff.operators.history import newest_versions, valid
 from liftoff.operators.keys import dense_ids, insert_if_absent
 from liftoff.operators.star import dimension, load_time, rejected_pages, rejected_rows, timestamp_literal
 from liftoff.plans.feed_plan import FeedPlan
@@ -32,6 +33,8 @@ REJECTED_PAGES = "rejected_page"
 REJECTED_RECORDS = "rejected_record"
 ARCHIVE = "raw_page"
 BATCH = "batch_record"
+LAUNCH_BY_API_ID = "launch_by_api_id"
+COUNTER_HISTORY = "location_counter_history"
 LANDING_KEY = ["page_no", "pos", "landed_at"]
 
 
@@ -144,3 +147,21 @@ def append_load(
     )
     wh.append(ARCHIVE, archived.checkpoint(eager=True))
     return wh.table(LAUNCH.name)
+
+
+def merge_newest(wh: Warehouse, table: str, flat_records: DataFrame) -> None:
+    """Merge landed records into a table keyed by api_id.
+
+    Invalid records are ignored. A stored row is replaced only by a newer
+    version (later last_updated_api, then later landing), so merging the same
+    landing twice, or landings in any order or batching, gives the same table.
+    """
+    incoming = newest_versions(valid(flat_records))
+    if not wh.exists(table):
+        wh.replace(table, incoming)
+        return
+    stored = wh.table(table)
+    touched = incoming.select("api_id")
+    merged = newest_versions(stored.join(touched, "api_id", "left_semi").unionByName(incoming))
+    untouched = stored.join(touched, "api_id", "left_anti")
+    wh.rewrite(table, untouched.unionByName(merged))
