@@ -32,6 +32,7 @@ from liftoff.schema import (
     TIMESTAMP,
 )
 from liftoff.session import fresh_dir
+from liftoff.sources import database as D
 from liftoff.sources.archive import raw_page_archive as archive_rows
 from liftoff.sources.feed import distinct_landing_rows, read_feed, read_page_log, read_table
 from liftoff.sources.warehouse import Warehouse
@@ -430,3 +431,14 @@ def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = p.star
     features = M.launch_features(s.launch, s.rocket, s.location, s.mission).checkpoint(eager=True)
     return M.score_unflown(M.fit(features), features)
+
+
+def database_export(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Full load, then export of the six tables to a relational database.
+
+    Without a URL the target is an embedded in-memory Derby database, which
+    lives inside this Spark process only.
+    """
+    wh = _full_load(spark, tables_dir)
+    db = D.Database(spark, url or D.derby_memory_url())
+    return D.export_star({t.name: wh.table(t.name) for t in TABLES}, db).checkpoint(eager=True)

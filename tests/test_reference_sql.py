@@ -22,6 +22,8 @@ def duck_rows(tables_dir, sql):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_names())
 def test_job_matches_reference(spark, data_root, name, scale):
+    if name.startswith("streaming_"):
+        pytest.skip("streaming queries are compared in the streaming tests")
     tables_dir = f"{data_root}/{scale}"
     job = getattr(jobs, name)
     actual = job(spark, tables_dir)
