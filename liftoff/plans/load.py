@@ -82,7 +82,7 @@ def full_load(
     plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
     wh.replace(RECORDS, mark_page_acceptance(plan.flat))
     records = wh.table(RECORDS)
-    wh.replace(REJECTED_PAGES, rejected_pages(records.drop("page_ok")))
+    wh.replace(REJECTED_PAGES, rejected_pages(records.where(~F.col("page_ok")).drop("page_ok")))
     if on_error == "reject_row":
         wh.replace(REJECTED_RECORDS, rejected_rows(records))
     kept = _kept(records, on_error)
@@ -115,7 +115,7 @@ def append_load(
     wh.replace(BATCH, mark_page_acceptance(plan.flat))
     batch = wh.table(BATCH)
 
-    new_rejects = rejected_pages(batch.drop("page_ok")).join(
+    new_rejects = rejected_pages(batch.where(~F.col("page_ok")).drop("page_ok")).join(
         wh.table(REJECTED_PAGES).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti"
     )
     wh.append(REJECTED_PAGES, new_rejects.checkpoint(eager=True))
