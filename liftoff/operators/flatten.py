@@ -38,41 +38,58 @@ def _raw(f: Field) -> Column:
     return empty_to_null(F.col(f.path))
 
 
-def _value(f: Field) -> Column:
-    raw = _raw(f)
+def _convert(f: Field, raw: Column) -> Column:
     if f.kind == TEXT:
         return fit_length(raw, f.limit) if f.limit else raw
     return _CONVERTERS[f.kind](raw)
 
 
-def _checks(f: Field) -> list[Column]:
+def _value(f: Field) -> Column:
+    return _convert(f, _raw(f))
+
+
+def _raw_name(f: Field) -> str:
+    return f"_raw_{f.name}"
+
+
+def _checks(f: Field, raw: Column, value: Column) -> list[Column]:
     """Violation codes a field can raise, each NULL when it does not apply."""
-    raw = _raw(f)
     out = []
     if f.kind == TEXT and f.limit:
         out.append(F.when(rtrimmed_length(raw) > f.limit, F.lit(f"too_long:{f.name}")))
     if f.kind != TEXT:
-        out.append(F.when(raw.isNotNull() & _value(f).isNull(), F.lit(f"bad_value:{f.name}")))
+        out.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"bad_value:{f.name}")))
     if f.name in REQUIRED_KEYS:
-        out.append(F.when(_value(f).isNull(), F.lit(f"null_key:{f.name}")))
+        out.append(F.when(value.isNull(), F.lit(f"null_key:{f.name}")))
     return out
 
 
 def violation_list(fields=FIELDS) -> Column:
-    """Sorted, distinct violation codes of one record; empty when clean."""
-    codes = F.array(*[c for f in fields for c in _checks(f)])
+    """Sorted, distinct violation codes of one record; empty when clean.
+
+    Reads the raw (``_raw_<name>``) and converted (``<name>``) columns.
+    """
+    codes = F.array(*[c for f in fields for c in _checks(f, F.col(_raw_name(f)), F.col(f.name))])
     return F.array_sort(F.array_distinct(F.filter(codes, lambda x: x.isNotNull())))
 
 
 def flatten_records(rows: DataFrame) -> DataFrame:
     """Typed flat record plus violations for each feed row.
 
-    ``rows`` has page_no, pos, landed_at and the nested record columns.
+    ``rows`` has page_no, pos, landed_at and the nested record columns. The
+    raw text and its conversion are projected once; the violation list reads
+    those columns, so each field's pattern match and cast run once per row.
     """
-    return rows.select(
+    typed = rows.select(
         *LANDING_COLUMNS,
+        *[_raw(f).alias(_raw_name(f)) for f in FIELDS if f.kind != TEXT or f.limit],
         *[_value(f).alias(f.name) for f in FIELDS],
-        violation_list().alias("violations"),
+    )
+    checked = [f for f in FIELDS if f.kind != TEXT or f.limit]
+    return typed.select(
+        *LANDING_COLUMNS,
+        *[f.name for f in FIELDS],
+        violation_list(checked).alias("violations"),
     )
 
 
@@ -107,3 +124,21 @@ def mark_page_acceptance(flat: DataFrame) -> DataFrame:
     """
     bad = F.max(F.size("violations") > 0).over(Window.partitionBy("page_no"))
     return flat.withColumn("page_ok", ~bad)
+
+
+def stage_for_load(flat: DataFrame) -> DataFrame:
+    """Adds page_ok and each record's rank among the kept records of its page.
+
+    ``page_rank`` numbers all records of the page by position (what
+    reject_page keeps); ``valid_rank`` numbers only valid records (what
+    reject_row keeps). All windows share the page partitioning of ``flat``,
+    so launch ids later need only per-page offsets, not another shuffle.
+    """
+    by_pos = Window.partitionBy("page_no").orderBy("pos")
+    valid = (F.size("violations") == 0).cast("int")
+    return mark_page_acceptance(flat).withColumns(
+        {
+            "page_rank": F.row_number().over(by_pos),
+            "valid_rank": F.sum(valid).over(by_pos.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )

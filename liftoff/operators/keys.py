@@ -42,6 +42,7 @@ def dense_ids(
     order: str = "pos",
     start: Column | int = 1,
     block_size: int = 4096,
+    rank: str | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... in (group, order) order with no gaps.
 
@@ -50,6 +51,8 @@ def dense_ids(
     consecutive group values. The running sum over blocks sees one row per
     block; the running sum over groups is partitioned by block; each row then
     adds its rank inside its group. ``group`` must be a non-negative integer.
+    With ``rank`` (a column already holding 1..n inside each group) no window
+    over the rows is needed at all.
     """
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumn("_block", F.floor(F.col(group) / block_size))
@@ -77,9 +80,9 @@ def dense_ids(
         .select(group, (F.col("_block_base") + F.col("_group_base")).alias("_base"))
     )
     start_col = start if isinstance(start, Column) else F.lit(start)
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    within = F.col(rank) if rank else F.row_number().over(Window.partitionBy(group).orderBy(order))
     return (
         df.join(bases, group)
-        .withColumn(id_col, (start_col + F.col("_base") + rank - 1).cast("bigint"))
+        .withColumn(id_col, (start_col + F.col("_base") + within - 1).cast("bigint"))
         .drop("_base")
     )

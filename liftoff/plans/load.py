@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftoff.operators.flatten import mark_page_acceptance
+from liftoff.operators.flatten import stage_for_load
 from liftoff.operators.history import newest_versions, valid
 from liftoff.operators.keys import dense_ids, insert_if_absent
 from liftoff.operators.star import dimension, load_time, rejected_pages, rejected_rows, timestamp_literal
@@ -80,7 +80,7 @@ def full_load(
     for view in VIEWS:
         wh.drop_view(view)
     plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
-    wh.replace(RECORDS, mark_page_acceptance(plan.flat))
+    wh.replace(RECORDS, stage_for_load(plan.flat))
     records = wh.table(RECORDS)
     wh.replace(REJECTED_PAGES, rejected_pages(records.where(~F.col("page_ok")).drop("page_ok")))
     if on_error == "reject_row":
@@ -88,7 +88,8 @@ def full_load(
     kept = _kept(records, on_error)
     for spec in DIMENSIONS:
         wh.replace(spec.name, dimension(kept, spec), spec, cluster)
-    with_ids = dense_ids(kept, "launch_id")
+    rank = "valid_rank" if on_error == "reject_row" else "page_rank"
+    with_ids = dense_ids(kept, "launch_id", rank=rank)
     wh.replace(SOURCE, with_ids.select("launch_id", *LANDING_KEY, "api_id"))
     wh.replace(LAUNCH.name, _launch_rows(with_ids, loaded_at), LAUNCH, cluster)
     wh.replace(ARCHIVE, raw_page_archive(feed, page_log))
@@ -112,7 +113,7 @@ def append_load(
     """
     loaded_at = loaded_at or load_time()
     plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
-    wh.replace(BATCH, mark_page_acceptance(plan.flat))
+    wh.replace(BATCH, stage_for_load(plan.flat))
     batch = wh.table(BATCH)
 
     new_rejects = rejected_pages(batch.where(~F.col("page_ok")).drop("page_ok")).join(
@@ -140,7 +141,9 @@ def append_load(
     )
     wh.append(LAUNCH.name, _launch_rows(missing, loaded_at).checkpoint(eager=True), LAUNCH)
 
-    staged = batch.join(wh.table(RECORDS).select(*LANDING_KEY), LANDING_KEY, "left_anti")
+    staged = batch.join(wh.table(RECORDS).select(*LANDING_KEY), LANDING_KEY, "left_anti").select(
+        *wh.table(RECORDS).columns
+    )
     wh.append(RECORDS, staged.checkpoint(eager=True))
     archived = raw_page_archive(feed, page_log).join(
         wh.table(ARCHIVE).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti"

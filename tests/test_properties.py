@@ -106,3 +106,14 @@ def test_model_beats_majority_on_held_out(spark, data_root):
     assert accuracy >= majority - 0.02
     out = M.score_unflown(fitted, features)
     assert out.where((F.col("success_probability") < 0) | (F.col("success_probability") > 1)).count() == 0
+
+
+@pytest.mark.parametrize("on_error", ["reject_page", "reject_row"])
+def test_stored_load_equals_lazy_star(spark, data_root, on_error):
+    d = f"{data_root}/odd"
+    feed, log = read_feed(spark, d), read_page_log(spark, d)
+    wh = jobs.new_warehouse(spark)
+    L.full_load(feed, log, wh, loaded_at="2024-01-01 00:00:00", on_error=on_error)
+    lazy = FeedPlan(feed, on_error=on_error, loaded_at="2024-01-01 00:00:00").star
+    for name, df in lazy.tables().items():
+        same(wh.table(name), df)
