@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from liftoff.functions.metrics import page_label
 from liftoff.schema import RECORD, RECORD_FIELDS
-from liftoff.sources.feed import distinct_landing_rows
 
 _RESULTS = T.ArrayType(RECORD)
 
@@ -25,13 +24,12 @@ def raw_page_archive(feed: DataFrame, page_log: DataFrame) -> DataFrame:
         .select("page_no", "landed_at", "count", "next")
         .dropDuplicates(["page_no", "landed_at"])
     )
+    # Copies of a row are identical, so array_distinct removes repeated
+    # deliveries inside the group: one shuffle, by landing.
     grouped = (
-        distinct_landing_rows(feed)
-        .groupBy("page_no", "landed_at")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.array_sort(F.collect_list(F.struct("pos", *RECORD_FIELDS))).alias("_recs"),
-        )
+        feed.groupBy("page_no", "landed_at")
+        .agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("pos", *RECORD_FIELDS)))).alias("_recs"))
+        .withColumn("records", F.size("_recs"))
     )
     results = F.coalesce(
         F.transform("_recs", lambda r: r.dropFields("pos")), F.from_json(F.lit("[]"), _RESULTS)
