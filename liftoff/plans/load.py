@@ -110,6 +110,9 @@ def append_load(
     from its first new record. New launch rows get ids after the stored
     maximum; the id of every new row is recorded in launch_source before the
     row is written, so a rerun writes only rows still missing.
+
+    Appends may read the table they extend: a write only adds files, and
+    they become visible at job commit, after the read.
     """
     loaded_at = loaded_at or load_time()
     plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
@@ -119,36 +122,36 @@ def append_load(
     new_rejects = rejected_pages(batch.where(~F.col("page_ok")).drop("page_ok")).join(
         wh.table(REJECTED_PAGES).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti"
     )
-    wh.append(REJECTED_PAGES, new_rejects.checkpoint(eager=True))
+    wh.append(REJECTED_PAGES, new_rejects)
     if on_error == "reject_row":
         new_rows = rejected_rows(batch).join(wh.table(REJECTED_RECORDS), ["page_no", "pos"], "left_anti")
-        wh.append(REJECTED_RECORDS, new_rows.checkpoint(eager=True))
+        wh.append(REJECTED_RECORDS, new_rows)
 
     kept = _kept(batch, on_error)
     for spec in DIMENSIONS:
         added = insert_if_absent(wh.table(spec.name), dimension(kept, spec), spec.key)
-        wh.append(spec.name, added.checkpoint(eager=True), spec)
+        wh.append(spec.name, added, spec)
 
     todo = kept.join(wh.table(SOURCE).select(*LANDING_KEY), LANDING_KEY, "left_anti")
     start = wh.max_value(SOURCE, "launch_id") + 1
     ids = dense_ids(todo, "launch_id", start=start).select("launch_id", *LANDING_KEY, "api_id")
-    wh.append(SOURCE, ids.checkpoint(eager=True))
+    wh.append(SOURCE, ids)
 
     missing = (
         wh.table(SOURCE)
         .join(wh.table(LAUNCH.name).select("launch_id"), "launch_id", "left_anti")
         .join(kept, LANDING_KEY)
     )
-    wh.append(LAUNCH.name, _launch_rows(missing, loaded_at).checkpoint(eager=True), LAUNCH)
+    wh.append(LAUNCH.name, _launch_rows(missing, loaded_at), LAUNCH)
 
     staged = batch.join(wh.table(RECORDS).select(*LANDING_KEY), LANDING_KEY, "left_anti").select(
         *wh.table(RECORDS).columns
     )
-    wh.append(RECORDS, staged.checkpoint(eager=True))
+    wh.append(RECORDS, staged)
     archived = raw_page_archive(feed, page_log).join(
         wh.table(ARCHIVE).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti"
     )
-    wh.append(ARCHIVE, archived.checkpoint(eager=True))
+    wh.append(ARCHIVE, archived)
     return wh.table(LAUNCH.name)
 
 
