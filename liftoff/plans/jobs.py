@@ -391,9 +391,10 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the validity history of each site's copied launch counter and returns it."""
+    """Maintains the validity history of each site's copied launch counter by
+    merging the landings into a history table; returns the table."""
     wh = new_warehouse(spark)
-    wh.replace(L.COUNTER_HISTORY, H.counter_history(_every_landing(spark, tables_dir)))
+    L.merge_counter_history(wh, _every_landing(spark, tables_dir))
     return wh.table(L.COUNTER_HISTORY)
 
 

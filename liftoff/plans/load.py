@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.operators.flatten import stage_for_load
-from liftoff.operators.history import newest_versions, valid
+from liftoff.operators.history import counter_observations, counter_periods, newest_versions, valid
 from liftoff.operators.keys import dense_ids, insert_if_absent
 from liftoff.operators.star import dimension, load_time, rejected_pages, rejected_rows, timestamp_literal
 from liftoff.plans.feed_plan import FeedPlan
@@ -35,6 +35,7 @@ ARCHIVE = "raw_page"
 BATCH = "batch_record"
 LAUNCH_BY_API_ID = "launch_by_api_id"
 COUNTER_HISTORY = "location_counter_history"
+COUNTER_OBSERVATIONS = "location_counter_observation"
 LANDING_KEY = ["page_no", "pos", "landed_at"]
 
 
@@ -171,3 +172,28 @@ def merge_newest(wh: Warehouse, table: str, flat_records: DataFrame) -> None:
     merged = newest_versions(stored.join(touched, "api_id", "left_semi").unionByName(incoming))
     untouched = stored.join(touched, "api_id", "left_anti")
     wh.rewrite(table, untouched.unionByName(merged))
+
+
+def merge_counter_history(wh: Warehouse, flat_records: DataFrame) -> None:
+    """Merge new landings into the history of each site's launch counter.
+
+    Observations (one per usable record) are kept so that a late landing,
+    which can split an existing period, is placed exactly; only the sites
+    that received observations get their periods recomputed. Merging a
+    landing twice changes nothing.
+    """
+    key = ["location_id", "landed_at", "page_no", "pos"]
+    incoming = counter_observations(flat_records).dropDuplicates(key)
+    if wh.exists(COUNTER_OBSERVATIONS):
+        incoming = incoming.join(wh.table(COUNTER_OBSERVATIONS).select(*key), key, "left_anti")
+    incoming = incoming.checkpoint(eager=True)
+    if incoming.isEmpty():
+        return
+    wh.append(COUNTER_OBSERVATIONS, incoming)
+    sites = incoming.select("location_id").distinct()
+    periods = counter_periods(wh.table(COUNTER_OBSERVATIONS).join(sites, "location_id", "left_semi"))
+    if not wh.exists(COUNTER_HISTORY):
+        wh.replace(COUNTER_HISTORY, periods)
+        return
+    kept = wh.table(COUNTER_HISTORY).join(sites, "location_id", "left_anti")
+    wh.rewrite(COUNTER_HISTORY, kept.unionByName(periods))

@@ -117,3 +117,57 @@ def test_stored_load_equals_lazy_star(spark, data_root, on_error):
     lazy = FeedPlan(feed, on_error=on_error, loaded_at="2024-01-01 00:00:00").star
     for name, df in lazy.tables().items():
         same(wh.table(name), df)
+
+
+def _landings_split(spark, tables_dir):
+    from liftoff.operators.flatten import flatten_records
+
+    flat = flatten_records(distinct_landing_rows(read_feed(spark, tables_dir)))
+    late = F.col("page_no") % 3 == 0
+    return flat, flat.where(~late), flat.where(late)
+
+
+def test_upsert_any_batching_and_replay(spark, data_root):
+    flat, first, second = _landings_split(spark, f"{data_root}/sf0.01")
+    one = jobs.new_warehouse(spark)
+    L.merge_newest(one, "t", flat)
+    two = jobs.new_warehouse(spark)
+    L.merge_newest(two, "t", second)
+    L.merge_newest(two, "t", first)
+    L.merge_newest(two, "t", second)
+    same(one.table("t"), two.table("t"))
+
+
+def test_counter_history_merge_equals_rebuild(spark, data_root):
+    from liftoff.operators.history import counter_history
+
+    flat, first, second = _landings_split(spark, f"{data_root}/sf0.01")
+    wh = jobs.new_warehouse(spark)
+    L.merge_counter_history(wh, first)
+    L.merge_counter_history(wh, second)
+    L.merge_counter_history(wh, second)
+    same(wh.table(L.COUNTER_HISTORY), counter_history(flat))
+
+
+def test_export_rerun_replaces_rows(spark, tables_dir):
+    from liftoff.sources.database import Database, derby_memory_url, export_star
+
+    star = FeedPlan(read_feed(spark, tables_dir)).star
+    db = Database(spark, derby_memory_url())
+    first = {r.table_name: r.rows for r in export_star(star.tables(), db).collect()}
+    again = {r.table_name: r.rows for r in export_star(star.tables(), db).collect()}
+    assert first == again == {n: df.count() for n, df in star.tables().items()}
+    same(db.read("location").select(*star.location.columns), star.location)
+
+
+def test_clustered_files_hold_disjoint_key_ranges(spark, tables_dir):
+    wh = jobs.new_warehouse(spark)
+    L.full_load(read_feed(spark, tables_dir), read_page_log(spark, tables_dir), wh, cluster=True)
+    ranges = (
+        wh.table("launch")
+        .groupBy(F.input_file_name().alias("f"))
+        .agg(F.min("launch_id").alias("lo"), F.max("launch_id").alias("hi"))
+        .orderBy("lo")
+        .collect()
+    )
+    assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
