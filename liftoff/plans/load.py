@@ -9,12 +9,15 @@ Tables written (besides the six star-schema tables):
                       (launch_id, page_no, pos, landed_at, api_id); written
                       before the launch rows, it makes an append resumable;
 * ``rejected_page`` / ``rejected_record``  quarantined input with reasons;
+* ``loaded_landing``  landings whose launch rows are all written;
 * ``raw_page``        the raw archive of every successful landing.
+
+The internal tables are partitioned by ``page_block`` (page_no div 1024).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.operators.flatten import stage_for_load
@@ -33,6 +36,9 @@ REJECTED_PAGES = "rejected_page"
 REJECTED_RECORDS = "rejected_record"
 ARCHIVE = "raw_page"
 BATCH = "batch_record"
+LOADED = "loaded_landing"
+# Pages per partition folder of the internal tables.
+PAGE_BLOCK = 1024
 LAUNCH_BY_API_ID = "launch_by_api_id"
 COUNTER_HISTORY = "location_counter_history"
 COUNTER_OBSERVATIONS = "location_counter_observation"
@@ -63,6 +69,15 @@ def create_views(wh: Warehouse) -> None:
         wh.create_view(view, sql, columns)
 
 
+def page_block(block_size: int = PAGE_BLOCK) -> Column:
+    """Partition value of a page: consecutive pages share a folder."""
+    return F.floor(F.col("page_no") / block_size).cast("bigint").alias("page_block")
+
+
+def _in_blocks(df: DataFrame, blocks: list[int]) -> DataFrame:
+    return df.where(F.col("page_block").isin(blocks))
+
+
 def full_load(
     feed: DataFrame,
     page_log: DataFrame,
@@ -75,15 +90,17 @@ def full_load(
 
     Records are validated and staged first; nothing of the star schema is
     written before that. Dimensions are written before the launch table.
-    Returns the stored launch table.
+    The internal tables are partitioned by page block, so a later append
+    touches only the folders of its own pages. Returns the stored launch table.
     """
     loaded_at = loaded_at or load_time()
     for view in VIEWS:
         wh.drop_view(view)
     plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
-    wh.replace(RECORDS, stage_for_load(plan.flat))
+    blocked = ("page_block",)
+    wh.replace(RECORDS, stage_for_load(plan.flat).withColumn("page_block", page_block()), partition_by=blocked)
     records = wh.table(RECORDS)
-    wh.replace(REJECTED_PAGES, rejected_pages(records.where(~F.col("page_ok")).drop("page_ok")))
+    wh.replace(REJECTED_PAGES, rejected_pages(records.where(~F.col("page_ok")).drop("page_ok", "page_block")))
     if on_error == "reject_row":
         wh.replace(REJECTED_RECORDS, rejected_rows(records))
     kept = _kept(records, on_error)
@@ -91,9 +108,10 @@ def full_load(
         wh.replace(spec.name, dimension(kept, spec), spec, cluster)
     rank = "valid_rank" if on_error == "reject_row" else "page_rank"
     with_ids = dense_ids(kept, "launch_id", rank=rank)
-    wh.replace(SOURCE, with_ids.select("launch_id", *LANDING_KEY, "api_id"))
+    wh.replace(SOURCE, with_ids.select("launch_id", *LANDING_KEY, "api_id", "page_block"), partition_by=blocked)
     wh.replace(LAUNCH.name, _launch_rows(with_ids, loaded_at), LAUNCH, cluster)
-    wh.replace(ARCHIVE, raw_page_archive(feed, page_log))
+    wh.replace(LOADED, records.select("page_no", "landed_at", "page_block").distinct(), partition_by=blocked)
+    wh.replace(ARCHIVE, raw_page_archive(feed, page_log).withColumn("page_block", page_block()), partition_by=blocked)
     create_views(wh)
     return wh.table(LAUNCH.name)
 
@@ -109,18 +127,22 @@ def append_load(
 
     Stored dimension rows never change: only absent keys are inserted, each
     from its first new record. New launch rows get ids after the stored
-    maximum; the id of every new row is recorded in launch_source before the
-    row is written, so a rerun writes only rows still missing.
+    maximum; every new id is recorded in launch_source before its row is
+    written, and the landing is marked loaded after, so a rerun writes only
+    rows an interrupted run left out. Internal tables are read only in the
+    page blocks of the new pages; the launch table is read only on recovery.
 
     Appends may read the table they extend: a write only adds files, and
     they become visible at job commit, after the read.
     """
     loaded_at = loaded_at or load_time()
     plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
-    wh.replace(BATCH, stage_for_load(plan.flat))
+    wh.replace(BATCH, stage_for_load(plan.flat).withColumn("page_block", page_block()))
     batch = wh.table(BATCH)
+    blocks = [r[0] for r in batch.select("page_block").distinct().collect()]
+    landings = batch.select("page_no", "landed_at").distinct()
 
-    new_rejects = rejected_pages(batch.where(~F.col("page_ok")).drop("page_ok")).join(
+    new_rejects = rejected_pages(batch.where(~F.col("page_ok")).drop("page_ok", "page_block")).join(
         wh.table(REJECTED_PAGES).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti"
     )
     wh.append(REJECTED_PAGES, new_rejects)
@@ -133,26 +155,32 @@ def append_load(
         added = insert_if_absent(wh.table(spec.name), dimension(kept, spec), spec.key)
         wh.append(spec.name, added, spec)
 
-    todo = kept.join(wh.table(SOURCE).select(*LANDING_KEY), LANDING_KEY, "left_anti")
+    assigned = _in_blocks(wh.table(SOURCE), blocks).join(landings, ["page_no", "landed_at"], "left_semi")
+    done = _in_blocks(wh.table(LOADED), blocks).select("page_no", "landed_at")
+    unfinished = assigned.join(done, ["page_no", "landed_at"], "left_anti")
+    recovering = not unfinished.isEmpty()
+    if recovering:
+        unfinished = unfinished.checkpoint(eager=True)
+    todo = kept.join(assigned.select(*LANDING_KEY), LANDING_KEY, "left_anti")
     start = wh.max_value(SOURCE, "launch_id") + 1
-    ids = dense_ids(todo, "launch_id", start=start).select("launch_id", *LANDING_KEY, "api_id")
+    ids = dense_ids(todo, "launch_id", start=start).select("launch_id", *LANDING_KEY, "api_id", "page_block")
+    ids = ids.checkpoint(eager=True)
     wh.append(SOURCE, ids)
 
-    missing = (
-        wh.table(SOURCE)
-        .join(wh.table(LAUNCH.name).select("launch_id"), "launch_id", "left_anti")
-        .join(kept, LANDING_KEY)
-    )
-    wh.append(LAUNCH.name, _launch_rows(missing, loaded_at), LAUNCH)
-
-    staged = batch.join(wh.table(RECORDS).select(*LANDING_KEY), LANDING_KEY, "left_anti").select(
-        *wh.table(RECORDS).columns
-    )
-    wh.append(RECORDS, staged)
-    archived = raw_page_archive(feed, page_log).join(
-        wh.table(ARCHIVE).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti"
-    )
-    wh.append(ARCHIVE, archived)
+    pending = ids.select("launch_id", *LANDING_KEY)
+    if recovering:
+        lo, hi = unfinished.agg(F.min("launch_id"), F.max("launch_id")).first()
+        present = wh.table(LAUNCH.name).where(F.col("launch_id").between(lo, hi)).select("launch_id")
+        left_out = unfinished.join(present, "launch_id", "left_anti").select("launch_id", *LANDING_KEY)
+        pending = pending.unionByName(left_out)
+    wh.append(LAUNCH.name, _launch_rows(pending.join(kept, LANDING_KEY), loaded_at), LAUNCH)
+    wh.append(LOADED, landings.join(done, ["page_no", "landed_at"], "left_anti").withColumn("page_block", page_block()))
+
+    stored = _in_blocks(wh.table(RECORDS), blocks).select(*LANDING_KEY)
+    wh.append(RECORDS, batch.join(stored, LANDING_KEY, "left_anti"))
+    archived = _in_blocks(wh.table(ARCHIVE), blocks).select("page_no", "landed_at")
+    new_archive = raw_page_archive(feed, page_log).withColumn("page_block", page_block())
+    wh.append(ARCHIVE, new_archive.join(archived, ["page_no", "landed_at"], "left_anti"))
     return wh.table(LAUNCH.name)
 
 

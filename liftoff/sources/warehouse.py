@@ -33,7 +33,14 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
-    def replace(self, table: str, df: DataFrame, spec: Table | None = None, cluster: bool = False) -> None:
+    def replace(
+        self,
+        table: str,
+        df: DataFrame,
+        spec: Table | None = None,
+        cluster: bool = False,
+        partition_by: tuple[str, ...] = (),
+    ) -> None:
         """Drop and recreate ``table`` with the rows of ``df``.
 
         ``df`` must not read ``table`` itself; use :meth:`rewrite` for that.
@@ -43,7 +50,7 @@ class Warehouse:
         """
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         if spec is None:
-            df.write.format("parquet").saveAsTable(self.name(table))
+            df.write.format("parquet").partitionBy(*partition_by).saveAsTable(self.name(table))
             return
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({spec.ddl_columns()}) USING parquet")
         self.append(table, df, spec, cluster)
@@ -57,6 +64,8 @@ class Warehouse:
         if spec is None and not self.exists(table):
             df.write.format("parquet").saveAsTable(self.name(table))
             return
+        if spec is None:
+            df = df.select(*self.table(table).columns)
         df.write.insertInto(self.name(table))
 
     def rewrite(self, table: str, df: DataFrame, spec: Table | None = None) -> None:
