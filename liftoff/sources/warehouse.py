@@ -67,6 +67,16 @@ class Warehouse:
         if spec is None:
             df = df.select(*self.table(table).columns)
         df.write.insertInto(self.name(table))
+        self._written(table)
+
+    def _written(self, table: str) -> None:
+        """Drop this session's cached file listing of a table just written.
+
+        A DataFrame of another session (a streaming micro-batch runs in a
+        clone of the session) refreshes only that session's listing when it
+        writes; reads through this warehouse must still see the new files.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
 
     def rewrite(self, table: str, df: DataFrame, spec: Table | None = None) -> None:
         """Replace ``table`` with rows computed from its own contents.
@@ -85,6 +95,48 @@ class Warehouse:
         for name, (df, spec) in frozen.items():
             self.replace(name, df, spec)
 
+    def overwrite_partitions(
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: str,
+        touched: list[int],
+        spec: Table | None = None,
+    ) -> None:
+        """Replace the rows of the ``touched`` partitions with ``df``; others stay.
+
+        ``df`` is the complete new content of those partitions and may read
+        the table itself: it is checkpointed to the shared folder first. A
+        touched partition that ``df`` leaves without rows is dropped. The
+        cost follows the touched partitions, not the size of the table.
+        """
+        frozen = df.checkpoint(eager=True)
+        if not self.exists(table):
+            self._create_partitioned(table, frozen, partition_by, spec)
+        # Distinct values of the partition column: at most len(touched).
+        present = {r[0] for r in frozen.select(partition_by).distinct().collect()}
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
+        try:
+            frozen.select(*self.table(table).columns).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(mode, before)
+        for value in sorted(set(touched) - present):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({partition_by} = {int(value)})")
+        self._written(table)
+
+    def _create_partitioned(self, table: str, df: DataFrame, partition_by: str, spec: Table | None) -> None:
+        """Empty table partitioned by one column: the spec's typed columns first."""
+        declared = [f"{c} {spec.sql_types[c]}" for c in spec.columns] if spec else []
+        named = set(spec.columns) if spec else set()
+        extra = [f for f in df.schema if f.name not in named and f.name != partition_by]
+        declared += [f"{f.name} {f.dataType.simpleString()}" for f in extra]
+        declared.append(f"{partition_by} {df.schema[partition_by].dataType.simpleString()}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} ({', '.join(declared)}) USING parquet PARTITIONED BY ({partition_by})"
+        )
+
     # ------------------------------------------------------------- views
 
     def create_view(self, view: str, select_sql: str, columns: tuple[str, ...]) -> None:
