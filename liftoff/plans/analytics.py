@@ -48,14 +48,16 @@ def _desc(c: str) -> Column:
 
 def successful_launches_per_year(launch: DataFrame) -> DataFrame:
     """Successful launches per year, most first (the column name is historical)."""
-    return (
-        launch.where(successful())
-        .groupBy(year_of().alias("year"))
-        .agg(F.count(F.lit(1)).alias("total_launches"))
-        .orderBy(_desc("total_launches"), _asc("year"))
+    return years_by_count(
+        launch.where(successful()).groupBy(year_of().alias("year")).agg(F.count(F.lit(1)).alias("total_launches"))
     )
 
 
+def years_by_count(year_counts: DataFrame) -> DataFrame:
+    """Per-year counts (year, total_launches), most first."""
+    return year_counts.select("year", "total_launches").orderBy(_desc("total_launches"), _asc("year"))
+
+
 def country_launches_per_year(launch: DataFrame, location: DataFrame) -> DataFrame:
     """Flown launches per (year, site country), ranked within the year (ties share)."""
     per_site = (
@@ -333,9 +335,13 @@ def _site_counts(launch: DataFrame) -> DataFrame:
 
 def busiest_spaceports(launch: DataFrame, location: DataFrame) -> DataFrame:
     """Launches of every status per site, busiest first."""
+    return spaceports_by_count(_site_counts(launch), location)
+
+
+def spaceports_by_count(site_counts: DataFrame, location: DataFrame) -> DataFrame:
+    """Per-site counts (location_id, total_launches) with site names, busiest first."""
     return (
-        _site_counts(launch)
-        .join(location.select("location_id", "location_name"), "location_id")
+        site_counts.join(location.select("location_id", "location_name"), "location_id")
         .select("location_id", "location_name", "total_launches")
         .orderBy(F.desc("total_launches"), F.asc("location_id"))
     )

@@ -16,15 +16,40 @@ BUSIEST_SPACEPORTS = "busiest_spaceports"
 THROUGHPUT = "landing_throughput"
 LATEST = "latest_launch_version"
 LATEST_SEEN = "latest_version_landing"
+SUCCESS_BY_BLOCK = "successful_launches_by_block"
+SITES_BY_BLOCK = "site_launches_by_block"
+BLOCK = "page_block"
 
 
-def refresh_successful_per_year(wh: Warehouse) -> None:
-    """After a batch: successful launches per year over the stored launch table."""
-    wh.replace(SUCCESS_PER_YEAR, A.successful_launches_per_year(wh.table("launch")))
+def _recount(wh: Warehouse, table: str, partial: DataFrame, blocks: list[int]) -> DataFrame:
+    """Per-block partial counts, recounted in the batch's page blocks only.
+
+    The counts of a block are a function of the stored launch rows of that
+    block, so re-running an interrupted batch recounts the same values; the
+    report then sums the small table of block counts.
+    """
+    wh.overwrite_partitions(table, partial, BLOCK, blocks)
+    return wh.table(table)
 
 
-def refresh_busiest_spaceports(wh: Warehouse) -> None:
-    wh.replace(BUSIEST_SPACEPORTS, A.busiest_spaceports(wh.table("launch"), wh.table("location")))
+def refresh_successful_per_year(wh: Warehouse, blocks: list[int]) -> None:
+    """After a batch: successful launches per year over the stored launch table."""
+    launch = wh.table("launch").where(F.col(BLOCK).isin(blocks))
+    partial = launch.where(A.successful()).groupBy(A.year_of().alias("year"), BLOCK).agg(
+        F.count(F.lit(1)).alias("total_launches")
+    )
+    counts = _recount(wh, SUCCESS_BY_BLOCK, partial.select("year", "total_launches", BLOCK), blocks)
+    per_year = counts.groupBy("year").agg(F.sum("total_launches").cast("bigint").alias("total_launches"))
+    wh.replace(SUCCESS_PER_YEAR, A.years_by_count(per_year))
+
+
+def refresh_busiest_spaceports(wh: Warehouse, blocks: list[int]) -> None:
+    """After a batch: launches per site, names from the stored location table."""
+    launch = wh.table("launch").where(F.col(BLOCK).isin(blocks))
+    partial = launch.groupBy("location_id", BLOCK).agg(F.count(F.lit(1)).alias("total_launches"))
+    counts = _recount(wh, SITES_BY_BLOCK, partial.select("location_id", "total_launches", BLOCK), blocks)
+    per_site = counts.groupBy("location_id").agg(F.sum("total_launches").cast("bigint").alias("total_launches"))
+    wh.replace(BUSIEST_SPACEPORTS, A.spaceports_by_count(per_site, wh.table("location")))
 
 
 def hourly_landings(log_stream: DataFrame) -> DataFrame:
