@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftoff.operators.keys import dense_ids
 from liftoff.operators.sequence import day_bucket
 from liftoff.schema import PAGE_SIZE
 
@@ -102,3 +103,27 @@ def late_pages(page_log: DataFrame, block_size: int = 4096) -> DataFrame:
         .groupBy("page_no", "first_ok_at")
         .agg(F.count(F.lit(1)).alias("overtaken_by"))
     )
+
+
+def gap_runs(accounting: DataFrame) -> DataFrame:
+    """Runs of consecutive pages that are not loaded, to plan re-fetches.
+
+    ``accounting`` is the result of :func:`page_accounting`. Within a run,
+    page number minus the page's rank among not-loaded pages is constant, so
+    a group by that difference yields the runs. The rank comes from per-block
+    page counts (``dense_ids``), never from one window over all pages.
+    """
+    bad = accounting.where(F.col("state") != "loaded").withColumn("_one", F.lit(1))
+    ranked = dense_ids(bad, "_rank", rank="_one")
+    return (
+        ranked.groupBy((F.col("page_no") - F.col("_rank")).alias("_run"))
+        .agg(
+            F.min("page_no").alias("first_page"),
+            F.max("page_no").alias("last_page"),
+            F.count(F.lit(1)).alias("pages"),
+            F.count_if(F.col("state") == "missing").alias("missing_pages"),
+            F.count_if(F.col("state") == "failed").alias("failed_pages"),
+        )
+        .drop("_run")
+        .orderBy("first_page")
+    )

@@ -176,6 +176,42 @@ def failure_rate_trend(launch: DataFrame) -> DataFrame:
     )
 
 
+def family_reliability_trend(launch: DataFrame, rocket: DataFrame) -> DataFrame:
+    """Least-squares line through each rocket family's yearly success percentage.
+
+    For every family and year with flown launches, p = 100 * successful /
+    flown (not truncated); p = intercept + slope * year is fitted with every
+    year weighted equally. slope and intercept are NULL below two years. The
+    fact is first reduced to one row per (rocket, year), so the join and the
+    family groups see counts, not launches, even for a dominant family.
+    """
+    per_rocket = (
+        launch.where(flown() & F.col("launch_time").isNotNull())
+        .groupBy("rocket_id", year_of().alias("year"))
+        .agg(F.count_if(successful()).alias("ok"), F.count(F.lit(1)).alias("n"))
+    )
+    yearly = (
+        per_rocket.join(rocket.select("rocket_id", "rocket_family"), "rocket_id")
+        .groupBy("rocket_family", "year")
+        .agg(F.sum("ok").alias("ok"), F.sum("n").alias("n"))
+    )
+    p = F.col("ok") * 100.0 / F.col("n")
+    x = F.col("year").cast("double")
+    fit = yearly.groupBy("rocket_family").agg(
+        F.regr_slope(p, x).alias("slope"),
+        F.regr_intercept(p, x).alias("intercept"),
+        F.count(F.lit(1)).alias("years"),
+        F.sum("n").cast("bigint").alias("flown_launches"),
+    )
+    return fit.select(
+        "rocket_family",
+        F.when(F.col("years") >= 2, F.col("slope")).alias("slope"),
+        F.when(F.col("years") >= 2, F.col("intercept")).alias("intercept"),
+        "years",
+        "flown_launches",
+    ).orderBy(_asc("rocket_family"))
+
+
 def failure_rate_moving_average(launch: DataFrame, span: int = 5) -> DataFrame:
     """Failures among flown launches over the trailing ``span`` years, empty years included."""
     yearly = (

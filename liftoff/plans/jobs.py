@@ -274,6 +274,12 @@ def failure_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.failure_rate_trend(_launch(_plan(spark, tables_dir)))
 
 
+def rocket_family_reliability_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each rocket family is becoming more reliable, year over year."""
+    p = _plan(spark, tables_dir)
+    return A.family_reliability_trend(_launch(p), p.star.rocket)
+
+
 def failure_rate_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.failure_rate_moving_average(_launch(_plan(spark, tables_dir)))
 
@@ -422,6 +428,11 @@ def page_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.page_accounting(read_page_log(spark, tables_dir))
 
 
+def page_gap_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive missing or failed pages: what a re-fetch must cover."""
+    return P.gap_runs(P.page_accounting(read_page_log(spark, tables_dir)))
+
+
 def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.late_pages(read_page_log(spark, tables_dir))
 

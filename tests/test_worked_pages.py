@@ -126,3 +126,18 @@ def test_blank_family_and_zone_suffix_kept(spark):
     plan = _variant(spark, change)
     assert plan.star.rocket.where("rocket_id = 5").first().rocket_family == " "
     assert plan.star.launch.where("launch_name = 'L3'").first().launch_time == datetime(2020, 12, 31, 23, 30)
+
+
+def test_gap_runs_by_hand(spark):
+    """Pages 0-9 expected (listing of 950): runs are 2-4, 7 and 9-11."""
+    from datetime import datetime
+
+    from liftoff.operators.pages import gap_runs, page_accounting
+    from liftoff.schema import PAGE_LOG
+
+    t = datetime(2026, 1, 1)
+    # Made-up landings: page, HTTP status; pages 2, 4 and 9 never landed.
+    landed = [(0, 200), (1, 200), (3, 500), (5, 200), (6, 200), (6, 500), (7, 429), (8, 200), (10, 500), (11, 503)]
+    rows = [(p, f"ids_{p}.json", f"https://example.test/?page={p}", t, s, 950, None) for p, s in landed]
+    runs = gap_runs(page_accounting(spark.createDataFrame(rows, PAGE_LOG)))
+    assert [tuple(r) for r in runs.collect()] == [(2, 4, 3, 2, 1), (7, 7, 1, 0, 1), (9, 11, 3, 1, 2)]
