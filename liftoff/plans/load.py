@@ -21,14 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.operators.flatten import stage_for_load
-from liftoff.operators.history import counter_observations, counter_periods, newest_versions, valid
+from liftoff.operators.history import (
+    counter_observations,
+    counter_periods,
+    newer_first_order,
+    newest_versions,
+    valid,
+)
 from liftoff.operators.keys import dense_ids, insert_if_absent
 from liftoff.operators.star import dimension, load_time, rejected_pages, rejected_rows, timestamp_literal
 from liftoff.plans.feed_plan import FeedPlan
 from liftoff.plans.views import VIEWS
 from liftoff.schema import DIMENSIONS, LAUNCH, LAUNCH_RECORD_COLUMNS
 from liftoff.sources.archive import raw_page_archive
-from liftoff.sources.warehouse import Warehouse
+from liftoff.sources.warehouse import Warehouse, partition_values
 
 RECORDS = "launch_record"
 SOURCE = "launch_source"
@@ -40,6 +46,7 @@ LOADED = "loaded_landing"
 # Pages per partition folder of the internal tables.
 PAGE_BLOCK = 1024
 LAUNCH_BY_API_ID = "launch_by_api_id"
+VERSION_BLOCK = "version_block"
 COUNTER_HISTORY = "location_counter_history"
 COUNTER_OBSERVATIONS = "location_counter_observation"
 LANDING_KEY = ["page_no", "pos", "landed_at"]
@@ -190,16 +197,31 @@ def merge_newest(wh: Warehouse, table: str, flat_records: DataFrame) -> None:
     Invalid records are ignored. A stored row is replaced only by a newer
     version (later last_updated_api, then later landing), so merging the same
     landing twice, or landings in any order or batching, gives the same table.
+
+    Rows are partitioned by the page block of the landing that carries their
+    version (``version_block``). A merge rewrites only the blocks that gain a
+    newer version and the blocks those ids leave; it reads the stored table
+    only as the narrow (api_id, version order, block) projection.
     """
-    incoming = newest_versions(valid(flat_records))
+    incoming = newest_versions(valid(flat_records)).withColumn(
+        VERSION_BLOCK, F.floor(F.col("page_no") / PAGE_BLOCK).cast("bigint")
+    )
+    incoming = incoming.checkpoint(eager=True)
     if not wh.exists(table):
-        wh.replace(table, incoming)
+        wh.overwrite_partitions(table, incoming, VERSION_BLOCK, partition_values(incoming, VERSION_BLOCK))
         return
     stored = wh.table(table)
-    touched = incoming.select("api_id")
-    merged = newest_versions(stored.join(touched, "api_id", "left_semi").unionByName(incoming))
-    untouched = stored.join(touched, "api_id", "left_anti")
-    wh.rewrite(table, untouched.unionByName(merged))
+    place = stored.select("api_id", newer_first_order().alias("_stored"), F.col(VERSION_BLOCK).alias("_block"))
+    winners = (
+        incoming.join(place, "api_id", "left")
+        .where(F.col("_stored").isNull() | (newer_first_order() > F.col("_stored")))
+        .checkpoint(eager=True)
+    )
+    touched = sorted(set(partition_values(winners, "_block")) | set(partition_values(winners, VERSION_BLOCK)))
+    if not touched:
+        return
+    kept = stored.where(F.col(VERSION_BLOCK).isin(touched)).join(winners.select("api_id"), "api_id", "left_anti")
+    wh.overwrite_partitions(table, kept.unionByName(winners.drop("_stored", "_block")), VERSION_BLOCK, touched)
 
 
 def merge_counter_history(wh: Warehouse, flat_records: DataFrame) -> None:

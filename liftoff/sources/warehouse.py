@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from liftoff.schema import Table
 
 
+def partition_values(df: DataFrame, column: str) -> list[int]:
+    """Distinct non-NULL values of a partition column of a small frame (one batch's blocks)."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
