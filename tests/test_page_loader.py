@@ -51,7 +51,8 @@ def _check_equals_full_load(loader, feed):
 )
 def test_any_order_equals_full_load(spark, data_root, order):
     feed = read_feed(spark, f"{data_root}/sf0.001")
-    loader = PageLoader(jobs.new_warehouse(spark))
+    # Two pages per block: rows move between blocks and blocks empty out.
+    loader = PageLoader(jobs.new_warehouse(spark), block_pages=2)
     batches = _batches(feed, order, size=4)
     for batch in batches:
         loader.merge(batch)
@@ -75,7 +76,7 @@ def test_refetched_page_moves_first_record(spark, data_root):
     """A re-fetch that drops a key from its first page hands the key to its next record."""
     feed = read_feed(spark, f"{data_root}/sf0.001")
     first_page = feed.agg(F.min("page_no")).first()[0]
-    loader = PageLoader(jobs.new_warehouse(spark))
+    loader = PageLoader(jobs.new_warehouse(spark), block_pages=2)
     loader.merge(feed)
     # A later landing of the first page without its first half of records.
     refetch = (
