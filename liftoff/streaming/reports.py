@@ -9,7 +9,8 @@ from liftoff.operators.flatten import flatten_records
 from liftoff.operators.history import LANDING_ORDER, VERSION_COLUMNS, valid
 from liftoff.plans import analytics as A
 from liftoff.sources.feed import distinct_landing_rows
-from liftoff.sources.warehouse import Warehouse
+from liftoff.plans.load import page_block
+from liftoff.sources.warehouse import Warehouse, partition_values
 
 SUCCESS_PER_YEAR = "successful_launches_per_year"
 BUSIEST_SPACEPORTS = "busiest_spaceports"
@@ -101,8 +102,12 @@ class LatestVersionMerger:
         rec = F.struct(*[c for c in VERSION_COLUMNS if c != "api_id"], "page_no", "pos")
         per_landing = flat.groupBy("api_id", "page_no", "landed_at").agg(F.max_by(rec, order).alias("v"))
         landing_key = ["api_id", "page_no", "landed_at"]
+        per_landing = per_landing.withColumn(BLOCK, page_block()).checkpoint(eager=True)
+        # Landings already merged are looked up in the batch's page blocks only.
+        blocks = partition_values(per_landing, BLOCK)
         if wh.exists(LATEST_SEEN):
-            per_landing = per_landing.join(wh.table(LATEST_SEEN), landing_key, "left_anti")
+            stored_seen = wh.table(LATEST_SEEN).where(F.col(BLOCK).isin(blocks))
+            per_landing = per_landing.join(stored_seen, [*landing_key, BLOCK], "left_anti")
         per_landing = per_landing.checkpoint(eager=True)
         if per_landing.isEmpty():
             return
@@ -110,9 +115,12 @@ class LatestVersionMerger:
             F.max_by("v", F.struct("v.landed_at", "v.page_no", "v.pos")).alias("v"),
             F.count(F.lit(1)).alias("landings"),
         ).select("api_id", "v.*", "landings")
-        seen = per_landing.select(*landing_key)
+        seen = per_landing.select(*landing_key, BLOCK)
+        if wh.exists(LATEST_SEEN):
+            seen = wh.table(LATEST_SEEN).where(F.col(BLOCK).isin(blocks)).unionByName(seen)
         if not wh.exists(LATEST):
-            wh.rewrite_all({LATEST: (incoming, None), LATEST_SEEN: (seen, None)})
+            wh.rewrite(LATEST, incoming)
+            wh.overwrite_partitions(LATEST_SEEN, seen, BLOCK, blocks)
             return
         both = wh.table(LATEST).unionByName(incoming)
         w = Window.partitionBy("api_id").orderBy(*[F.desc(c) for c in LANDING_ORDER])
@@ -123,4 +131,5 @@ class LatestVersionMerger:
             .withColumn("landings", F.col("_total"))
             .drop("_rn", "_total")
         )
-        wh.rewrite_all({LATEST: (merged, None), LATEST_SEEN: (wh.table(LATEST_SEEN).unionByName(seen), None)})
+        wh.rewrite(LATEST, merged)
+        wh.overwrite_partitions(LATEST_SEEN, seen, BLOCK, blocks)
