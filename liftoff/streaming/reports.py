@@ -9,7 +9,7 @@ from liftoff.operators.flatten import flatten_records
 from liftoff.operators.history import LANDING_ORDER, VERSION_COLUMNS, valid
 from liftoff.plans import analytics as A
 from liftoff.sources.feed import distinct_landing_rows
-from liftoff.plans.load import page_block
+from liftoff.plans.load import PAGE_BLOCK, VERSION_BLOCK, page_block
 from liftoff.sources.warehouse import Warehouse, partition_values
 
 SUCCESS_PER_YEAR = "successful_launches_per_year"
@@ -89,7 +89,9 @@ class LatestVersionMerger:
     """Keeps the latest landed valid version of every api_id while landings arrive.
 
     Landings already merged for an id are remembered, so replays and re-run
-    batches neither change the version nor count a landing twice.
+    batches neither change the version nor count a landing twice. Rows are
+    partitioned by the page block of their version's landing; a batch
+    rewrites the blocks its ids leave or arrive in.
     """
 
     def __init__(self, wh: Warehouse):
@@ -115,21 +117,32 @@ class LatestVersionMerger:
             F.max_by("v", F.struct("v.landed_at", "v.page_no", "v.pos")).alias("v"),
             F.count(F.lit(1)).alias("landings"),
         ).select("api_id", "v.*", "landings")
+        incoming = incoming.withColumn(VERSION_BLOCK, F.floor(F.col("page_no") / PAGE_BLOCK).cast("bigint"))
         seen = per_landing.select(*landing_key, BLOCK)
         if wh.exists(LATEST_SEEN):
             seen = wh.table(LATEST_SEEN).where(F.col(BLOCK).isin(blocks)).unionByName(seen)
         if not wh.exists(LATEST):
-            wh.rewrite(LATEST, incoming)
+            wh.overwrite_partitions(LATEST, incoming, VERSION_BLOCK, partition_values(incoming, VERSION_BLOCK))
             wh.overwrite_partitions(LATEST_SEEN, seen, BLOCK, blocks)
             return
-        both = wh.table(LATEST).unionByName(incoming)
+        # Stored rows of the batch's ids: their blocks from a narrow
+        # projection, whole rows only from those blocks.
+        stored = wh.table(LATEST)
+        ids = incoming.select("api_id")
+        placed = stored.select("api_id", VERSION_BLOCK).join(ids, "api_id", "left_semi")
+        old_blocks = partition_values(placed, VERSION_BLOCK)
+        prior = stored.where(F.col(VERSION_BLOCK).isin(old_blocks)).join(ids, "api_id", "left_semi")
         w = Window.partitionBy("api_id").orderBy(*[F.desc(c) for c in LANDING_ORDER])
         merged = (
-            both.withColumn("_total", F.sum("landings").over(Window.partitionBy("api_id")))
+            prior.unionByName(incoming)
+            .withColumn("_total", F.sum("landings").over(Window.partitionBy("api_id")))
             .withColumn("_rn", F.row_number().over(w))
             .where("_rn = 1")
             .withColumn("landings", F.col("_total"))
             .drop("_rn", "_total")
+            .checkpoint(eager=True)
         )
-        wh.rewrite(LATEST, merged)
+        touched = sorted(set(old_blocks) | set(partition_values(merged, VERSION_BLOCK)))
+        kept = stored.where(F.col(VERSION_BLOCK).isin(touched)).join(ids, "api_id", "left_anti")
+        wh.overwrite_partitions(LATEST, kept.unionByName(merged), VERSION_BLOCK, touched)
         wh.overwrite_partitions(LATEST_SEEN, seen, BLOCK, blocks)
