@@ -59,7 +59,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
         .select("doc_id", "span", (F.col("step") * F.col("span")).cast("int").alias("place"), F.slice("shingles", (F.col("step") * F.col("span") + 1).cast("int"), F.col("span") * 2).alias("window"))
         .distinct()
     )
-    bands = lambda column: F.posexplode(F.array(*[F.array_min(F.transform(column, lambda h, s=s: h.bitwiseXOR(F.lit(s)))) for s in _SEEDS])).alias("band", "value")
+    lowest = lambda column, seed: F.array_min(F.transform(column, lambda h: h.bitwiseXOR(F.lit(seed))))
+    bands = lambda column: F.posexplode(F.array(*[lowest(column, s) for s in _SEEDS])).alias("band", "value")
     index = small_side(known.select("license", "span", F.col("shingles").alias("template"), bands("shingles")))
     held = F.size(F.array_intersect("window", "template"))
     return (

@@ -8,6 +8,7 @@ expected grade and the chance of reaching at least a given one.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from liftoff.llm.shingles import U, _mixed, word_hashes, word_tails
 
 #: Hashed features.
 BUCKETS = 1 << 18
+#: Rated documents that a feature has to occur in; rarer ones would only tell the sample's documents apart.
+LEAST_DOCUMENTS = 20
 #: Rated documents that the model learns from, at most: those with the smallest hashes.
 SAMPLE = 20_000
 _STRATA = 200
@@ -29,25 +32,23 @@ _STRATA = 200
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text as bucket numbers, and the offset of each text's first one.
 
-    Features are the words, their last three bytes, and steps of the shares of
+    Features are the words without punctuation, the last three bytes with it, and steps of the shares of
     repeated words, of distinct words and of words that end in no letter or
     digit, and of the length.
     """
-    words, at = word_hashes(texts)
+    words, at = word_hashes(texts, bare=True)
     tails, wordlike = word_tails(texts)
+    tail_at = word_hashes(texts)[1]
     again = np.concatenate([[False], words[1:] == words[:-1]]) if len(words) else np.zeros(0, bool)
     buckets = lambda x, kind: (_mixed(x + U(kind)) % U(BUCKETS)).astype(np.int64)
     by_word, by_tail = buckets(words, 1), buckets(tails, 2)
     out = []
-    for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
-        n = b - a
-        if not n:
-            out.append(buckets(np.zeros(1, np.uint64), 3))
-            continue
-        own = np.unique(np.concatenate([by_word[a:b], by_tail[a:b]]))
-        shares = (again[a:b].mean(), len(np.unique(words[a:b])) / n, 1 - wordlike[a:b].mean())
-        steps = [(i << 8) + int(10 * s) for i, s in enumerate(shares)] + [(3 << 8) + int(np.log2(n))]
-        out.append(np.concatenate([own, buckets(np.array(steps, dtype=np.uint64), 4)]))
+    for (a, b), (c, d) in zip(itertools.pairwise(at.tolist()), itertools.pairwise(tail_at.tolist()), strict=True):
+        shares = [(again[a:b].mean(), len(np.unique(words[a:b])) / (b - a))] if b > a else []
+        shares += [(1 - wordlike[c:d].mean(), np.log2(d - c) / 10)] if d > c else []
+        steps = [(i << 8) + int(10 * s) for i, s in enumerate(itertools.chain(*shares))]
+        own = np.unique(np.concatenate([by_word[a:b], by_tail[c:d]]))
+        out.append(np.concatenate([own, buckets(np.array([len(steps) << 12, *steps], dtype=np.uint64), 4)]))
     return (np.concatenate(out) if out else np.zeros(0, np.int64)), np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int64)
 
 
@@ -69,12 +70,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _scores(weights: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(weights[features], offsets[:-1]) if len(features) else np.zeros(0)
+    sums = np.concatenate([[0], np.cumsum(weights[features], dtype=np.float64)])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
 def train_ordinal(features: list[np.ndarray], ratings: list[int], epochs: int = 12, decay: float = 1e-4, seed: int = 3) -> OrdinalModel:
     """Fits the model by AdaGrad on the likelihood of the observed grades."""
     rng = np.random.default_rng(seed)
+    common = np.bincount(np.concatenate(features), minlength=BUCKETS) >= min(LEAST_DOCUMENTS, len(features) // 2)
+    features = [f[common[f]] for f in features]
     grades, y = np.unique(ratings, return_inverse=True)
     shares = np.array([(y > k).mean() for k in range(len(grades) - 1)])
     weights, thresholds = np.zeros(BUCKETS), np.log((1 - shares) / shares)

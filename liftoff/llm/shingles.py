@@ -37,13 +37,13 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _word_bounds(texts: pa.Array, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All bytes, the first byte and the end of each word, and the offset of each text's first word.
 
-    Words are runs of anything but ASCII white space.
+    Words are runs of bytes that ``space`` doesn't mark: by default, of anything but ASCII white space.
     """
     data, offsets = _text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~space[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -54,9 +54,13 @@ def _word_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return data, starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, A-Z in lower case, and the offset of each text's first word."""
-    data, starts, ends, at = _word_bounds(texts)
+def word_hashes(texts: pa.Array, *, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, A-Z in lower case, and the offset of each text's first word.
+
+    ``bare`` words have no ASCII punctuation, which parts them like white space.
+    """
+    space = ~_ALNUM if bare else _SPACE
+    data, starts, ends, at = _word_bounds(texts, space)
     out = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
@@ -69,7 +73,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             power = _LOW[place]
         else:
             power = _LOW[place % _STEP] * _powers(_LOW[-1] * _BASE, longest // _STEP + 1)[place // _STEP]
-        out[i:j] = np.add.reduceat(_VALUES[part[~_SPACE[part]]] * power, begins)
+        out[i:j] = np.add.reduceat(_VALUES[part[~space[part]]] * power, begins)
         i = j
     return _mixed(out), at
 
