@@ -9,8 +9,6 @@ value each, they meet in some band with a probability of 1 - (1 - c/5)^HASHES:
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from liftoff.llm.common import cut, small_side
 from liftoff.llm.passages import shared_places, with_shingles
 
 HASHES = 48
-_SEEDS = [random.Random(5).getrandbits(63) for _ in range(HASHES)]
 
 #: Notices by which documents state their license.
 NOTICES = {
@@ -59,8 +56,8 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
         .select("doc_id", "span", (F.col("step") * F.col("span")).cast("int").alias("place"), F.slice("shingles", (F.col("step") * F.col("span") + 1).cast("int"), F.col("span") * 2).alias("window"))
         .distinct()
     )
-    lowest = lambda column, seed: F.array_min(F.transform(column, lambda h: h.bitwiseXOR(F.lit(seed))))
-    bands = lambda column: F.posexplode(F.array(*[lowest(column, s) for s in _SEEDS])).alias("band", "value")
+    lowest = lambda column, seed: F.array_min(F.transform(column, lambda h: F.xxhash64(h, F.lit(seed))))
+    bands = lambda column: F.posexplode(F.array(*[lowest(column, s) for s in range(HASHES)])).alias("band", "value")
     index = small_side(known.select("license", "span", F.col("shingles").alias("template"), bands("shingles")))
     held = F.size(F.array_intersect("window", "template"))
     return (

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.llm.common import received, send, text_blocks
-from liftoff.llm.shingles import U, _mixed, word_hashes, word_tails
+from liftoff.llm.shingles import U, _mixed, word_hashes, word_ends
 
 #: Hashed features.
 BUCKETS = 1 << 18
@@ -32,22 +32,21 @@ _STRATA = 200
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text as bucket numbers, and the offset of each text's first one.
 
-    Features are the words without punctuation, the last three bytes with it, and steps of the shares of
+    Features are the words without punctuation, the first four and last three bytes with it, and steps of the shares of
     repeated words, of distinct words and of words that end in no letter or
     digit, and of the length.
     """
     words, at = word_hashes(texts, bare=True)
-    tails, wordlike = word_tails(texts)
-    tail_at = word_hashes(texts)[1]
+    heads, tails, wordlike, ends_at = word_ends(texts)
     again = np.concatenate([[False], words[1:] == words[:-1]]) if len(words) else np.zeros(0, bool)
     buckets = lambda x, kind: (_mixed(x + U(kind)) % U(BUCKETS)).astype(np.int64)
-    by_word, by_tail = buckets(words, 1), buckets(tails, 2)
+    by_word, by_head, by_tail = buckets(words, 1), buckets(heads, 3), buckets(tails, 2)
     out = []
-    for (a, b), (c, d) in zip(itertools.pairwise(at.tolist()), itertools.pairwise(tail_at.tolist()), strict=True):
+    for (a, b), (c, d) in zip(itertools.pairwise(at.tolist()), itertools.pairwise(ends_at.tolist()), strict=True):
         shares = [(again[a:b].mean(), len(np.unique(words[a:b])) / (b - a))] if b > a else []
         shares += [(1 - wordlike[c:d].mean(), np.log2(d - c) / 10)] if d > c else []
         steps = [(i << 8) + int(10 * s) for i, s in enumerate(itertools.chain(*shares))]
-        own = np.unique(np.concatenate([by_word[a:b], by_tail[c:d]]))
+        own = np.unique(np.concatenate([by_word[a:b], by_head[c:d], by_tail[c:d]]))
         out.append(np.concatenate([own, buckets(np.array([len(steps) << 12, *steps], dtype=np.uint64), 4)]))
     return (np.concatenate(out) if out else np.zeros(0, np.int64)), np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int64)
 

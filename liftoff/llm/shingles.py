@@ -78,13 +78,18 @@ def word_hashes(texts: pa.Array, *, bare: bool = False) -> tuple[np.ndarray, np.
     return _mixed(out), at
 
 
-def word_tails(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of ``word_hashes``, its last three bytes as a number, and whether the last belongs to a letter or digit."""
-    data, starts, ends, _ = _word_bounds(texts)
-    tail = np.zeros(len(starts), dtype=np.uint64)
+def word_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of ``word_hashes``, its first four and its last three bytes as numbers, and whether the last belongs to a letter or digit.
+
+    The fourth array has the offset of each text's first word.
+    """
+    data, starts, ends, at = _word_bounds(texts)
+    head, tail = np.zeros((2, len(starts)), dtype=np.uint64)
+    for k in range(4):
+        head = head * U(256) + np.where(starts + k < ends, data[np.minimum(starts + k, len(data) - 1)] | 32, 0).astype(np.uint64)
     for k in range(1, 4):
         tail = tail * U(256) + np.where(ends - k >= starts, data[np.maximum(ends - k, 0)], 0).astype(np.uint64)
-    return tail, _ALNUM[data[ends - 1]]
+    return head, tail, _ALNUM[data[ends - 1]], at
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
