@@ -12,15 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: decimal digits with an optional sign, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number text with an optional exponent; no NaN, Infinity or blanks.
-FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # ISO-8601 date-time with optional fraction and an optional zone suffix.
 TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def empty_to_null(c: Column) -> Column:
@@ -34,8 +34,9 @@ def text_to_int(c: Column) -> Column:
 
 
 def text_to_float(c: Column) -> Column:
-    """32-bit FLOAT from decimal text; NULL otherwise."""
-    return F.when(c.rlike(FLOAT_PATTERN), c.try_cast("float"))
+    """32-bit FLOAT from decimal text; NULL otherwise, also where the number is too large for one."""
+    value = c.try_cast("float")
+    return F.when(c.rlike(FLOAT_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def text_to_timestamp(c: Column) -> Column:

@@ -101,9 +101,12 @@ def full_load(
     touches only the folders of its own pages. Returns the stored launch table.
     """
     loaded_at = loaded_at or load_time()
+    plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
+    if on_error == "fail":  # refuse before anything of an earlier load is gone
+        _kept(stage_for_load(plan.flat), on_error)
     for view in VIEWS:
         wh.drop_view(view)
-    plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
+    wh.drop_table(REJECTED_RECORDS)
     blocked = ("page_block",)
     wh.replace(RECORDS, stage_for_load(plan.flat).withColumn("page_block", page_block()), partition_by=blocked)
     records = wh.table(RECORDS)

@@ -26,16 +26,18 @@ WHERE place = 1
 """
 LEADING_COUNTRY_COLUMNS = ("year", "total_launches", "leading_country")
 
-# Flown, successful and failed launches and truncated success rate per family.
+# Launches are counted once for each rocket; families then add up their rockets' counts.
 FAMILY_STATS_SQL = """
-SELECT r.rocket_family,
-       COUNT(*) FILTER (WHERE f.status_id IN (3, 4, 7)) AS total_launches,
-       COUNT(*) FILTER (WHERE f.status_id = 3) AS successful_launches,
-       COUNT(*) FILTER (WHERE f.status_id IN (4, 7)) AS failed_launches,
-       COUNT(*) FILTER (WHERE f.status_id = 3) * 100
-         div NULLIF(COUNT(*) FILTER (WHERE f.status_id IN (3, 4, 7)), 0) AS success_rate
-FROM {db}.rocket r JOIN {db}.launch f ON r.rocket_id = f.rocket_id
-GROUP BY r.rocket_family
+WITH per_rocket AS (
+  SELECT rocket_id, COUNT_IF(status_id = 3) AS won, COUNT_IF(status_id IN (4, 7)) AS lost
+  FROM {db}.launch GROUP BY rocket_id
+), per_family AS (
+  SELECT rocket_family, SUM(won) AS won, SUM(lost) AS lost
+  FROM per_rocket JOIN {db}.rocket USING (rocket_id) GROUP BY rocket_family
+)
+SELECT rocket_family, won + lost AS total_launches, won AS successful_launches, lost AS failed_launches,
+       100 * won div NULLIF(won + lost, 0) AS success_rate
+FROM per_family
 """
 FAMILY_STATS_COLUMNS = (
     "rocket_family",

@@ -53,7 +53,7 @@ class Warehouse:
         spec's key, so each file covers a narrow key range and Parquet
         min/max statistics let lookups by key skip most files.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.drop_table(table)
         if spec is None:
             df.write.format("parquet").partitionBy(*partition_by).saveAsTable(self.name(table))
             return
@@ -150,6 +150,9 @@ class Warehouse:
         body = select_sql.format(db=self.database)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} ({cols}) AS {body}")
 
+    def drop_table(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+
     def drop_view(self, view: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name(view)}")
 

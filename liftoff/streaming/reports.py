@@ -105,37 +105,33 @@ class LatestVersionMerger:
         per_landing = flat.groupBy("api_id", "page_no", "landed_at").agg(F.max_by(rec, order).alias("v"))
         landing_key = ["api_id", "page_no", "landed_at"]
         per_landing = per_landing.withColumn(BLOCK, page_block()).checkpoint(eager=True)
-        # Landings already merged are looked up in the batch's page blocks only.
-        blocks = partition_values(per_landing, BLOCK)
-        if wh.exists(LATEST_SEEN):
-            stored_seen = wh.table(LATEST_SEEN).where(F.col(BLOCK).isin(blocks))
-            per_landing = per_landing.join(stored_seen, [*landing_key, BLOCK], "left_anti")
-        per_landing = per_landing.checkpoint(eager=True)
         if per_landing.isEmpty():
             return
-        incoming = per_landing.groupBy("api_id").agg(
-            F.max_by("v", F.struct("v.landed_at", "v.page_no", "v.pos")).alias("v"),
-            F.count(F.lit(1)).alias("landings"),
-        ).select("api_id", "v.*", "landings")
-        incoming = incoming.withColumn(VERSION_BLOCK, F.floor(F.col("page_no") / PAGE_BLOCK).cast("bigint"))
+        # The landings of each id are a set, stored first. Counts come from it,
+        # so a batch that stopped anywhere and runs again changes nothing twice.
+        blocks = partition_values(per_landing, BLOCK)
         seen = per_landing.select(*landing_key, BLOCK)
         if wh.exists(LATEST_SEEN):
-            seen = wh.table(LATEST_SEEN).where(F.col(BLOCK).isin(blocks)).unionByName(seen)
+            seen = wh.table(LATEST_SEEN).where(F.col(BLOCK).isin(blocks)).unionByName(seen).distinct()
+        wh.overwrite_partitions(LATEST_SEEN, seen, BLOCK, blocks)
+        ids = per_landing.select("api_id").distinct()
+        counts = wh.table(LATEST_SEEN).join(ids, "api_id", "left_semi").groupBy("api_id").agg(F.count(F.lit(1)).alias("landings"))
+        newest = F.max_by("v", F.struct("v.landed_at", "v.page_no", "v.pos"))
+        incoming = per_landing.groupBy("api_id").agg(newest.alias("v")).select("api_id", "v.*").join(counts, "api_id")
+        incoming = incoming.withColumn(VERSION_BLOCK, F.floor(F.col("page_no") / PAGE_BLOCK).cast("bigint")).checkpoint(eager=True)
         if not wh.exists(LATEST):
             wh.overwrite_partitions(LATEST, incoming, VERSION_BLOCK, partition_values(incoming, VERSION_BLOCK))
-            wh.overwrite_partitions(LATEST_SEEN, seen, BLOCK, blocks)
             return
         # Stored rows of the batch's ids: their blocks from a narrow
         # projection, whole rows only from those blocks.
         stored = wh.table(LATEST)
-        ids = incoming.select("api_id")
         placed = stored.select("api_id", VERSION_BLOCK).join(ids, "api_id", "left_semi")
         old_blocks = partition_values(placed, VERSION_BLOCK)
         prior = stored.where(F.col(VERSION_BLOCK).isin(old_blocks)).join(ids, "api_id", "left_semi")
         w = Window.partitionBy("api_id").orderBy(*[F.desc(c) for c in LANDING_ORDER])
         merged = (
             prior.unionByName(incoming)
-            .withColumn("_total", F.sum("landings").over(Window.partitionBy("api_id")))
+            .withColumn("_total", F.max("landings").over(Window.partitionBy("api_id")))
             .withColumn("_rn", F.row_number().over(w))
             .where("_rn = 1")
             .withColumn("landings", F.col("_total"))
@@ -145,4 +141,3 @@ class LatestVersionMerger:
         touched = sorted(set(old_blocks) | set(partition_values(merged, VERSION_BLOCK)))
         kept = stored.where(F.col(VERSION_BLOCK).isin(touched)).join(ids, "api_id", "left_anti")
         wh.overwrite_partitions(LATEST, kept.unionByName(merged), VERSION_BLOCK, touched)
-        wh.overwrite_partitions(LATEST_SEEN, seen, BLOCK, blocks)
