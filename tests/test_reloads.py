@@ -22,8 +22,9 @@ def test_reload_leaves_no_rejections_and_a_refused_one_changes_nothing(spark, da
     full_load(feed, log, wh)
     assert not wh.exists(REJECTED_RECORDS)
     before = {v: sorted(map(str, wh.table(v).collect())) for v in [*VIEWS, "launch"]}
+    broken = feed.withColumn("rocket", F.when(F.col("pos") != 0, F.col("rocket")))  # made up: records without a rocket
     with pytest.raises(ValueError):
-        full_load(feed, log, wh, on_error="fail")
+        full_load(broken, log, wh, on_error="fail")
     assert before == {v: sorted(map(str, wh.table(v).collect())) for v in before}
 
 
