@@ -103,6 +103,12 @@ def train_ordinal(features: list[np.ndarray], ratings: list[int], epochs: int =
     return OrdinalModel(grades, weights.astype(np.float32), thresholds)
 
 
+def rating_sample(ratings: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """About ``SAMPLE`` rows of ``ratings`` at most, by the hash of their ids: few enough to be sent to where the texts are."""
+    share = min(1.0, 0.9 * SAMPLE / max(ratings.count(), 1))
+    return F.broadcast(ratings.filter(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)))
+
+
 def fit_quality_model(rated: DataFrame, text_col: str = "text", rating_col: str = "rating") -> OrdinalModel | None:
     """A model that learned from at most ``SAMPLE`` rows; None if fewer than two ratings occur.
 

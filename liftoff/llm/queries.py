@@ -14,7 +14,7 @@ from liftoff.llm.language_id import identify_language
 from liftoff.llm.license_scan import NOTICES, scan_licenses
 from liftoff.llm.near_duplicates import mark_near_duplicates
 from liftoff.llm.piece_encoding import encode_pieces
-from liftoff.llm.quality import fit_quality_model, grade_documents
+from liftoff.llm.quality import fit_quality_model, grade_documents, rating_sample
 from liftoff.llm.token_counts import count_tokens
 from liftoff.llm.url_filter import judge_urls, mine_url_rules
 
@@ -61,7 +61,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     The grades count good marks: one for quality and one for not being toxic.
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    rated = docs.select("doc_id", "text").join(labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("rating")), "doc_id")
+    ratings = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("rating")).filter("rating IS NOT NULL")
+    rated = docs.select("doc_id", "text").join(rating_sample(ratings), "doc_id")
     return grade_documents(docs, fit_quality_model(rated))
 
 
