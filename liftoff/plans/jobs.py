@@ -401,7 +401,7 @@ def location_counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     merging the landings into a history table; returns the table."""
     wh = new_warehouse(spark)
     L.merge_counter_history(wh, _every_landing(spark, tables_dir))
-    return wh.table(L.COUNTER_HISTORY)
+    return wh.table(L.COUNTER_HISTORY).drop(L.SITE_GROUP)
 
 
 def page_shift_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ LAUNCH_BY_API_ID = "launch_by_api_id"
 VERSION_BLOCK = "version_block"
 COUNTER_HISTORY = "location_counter_history"
 COUNTER_OBSERVATIONS = "location_counter_observation"
+SITE_GROUP, SITE_GROUPS = "site_group", 64
 LANDING_KEY = ["page_no", "pos", "landed_at"]
 
 
@@ -232,21 +233,23 @@ def merge_counter_history(wh: Warehouse, flat_records: DataFrame) -> None:
 
     Observations (one per usable record) are kept so that a late landing,
     which can split an existing period, is placed exactly; only the sites
-    that received observations get their periods recomputed. Merging a
-    landing twice changes nothing.
+    of the merged landings get their periods recomputed, also where their
+    observations are stored already. So a merge that stopped anywhere can run
+    again, and merging a landing twice changes nothing. The history is
+    partitioned by groups of sites (``site_group``), and only those of the
+    merged sites are rewritten.
     """
     key = ["location_id", "landed_at", "page_no", "pos"]
-    incoming = counter_observations(flat_records).dropDuplicates(key)
+    group = F.pmod("location_id", F.lit(SITE_GROUPS)).alias(SITE_GROUP)
+    incoming = counter_observations(flat_records).dropDuplicates(key).checkpoint(eager=True)
+    unseen = incoming
     if wh.exists(COUNTER_OBSERVATIONS):
-        incoming = incoming.join(wh.table(COUNTER_OBSERVATIONS).select(*key), key, "left_anti")
-    incoming = incoming.checkpoint(eager=True)
-    if incoming.isEmpty():
-        return
-    wh.append(COUNTER_OBSERVATIONS, incoming)
+        unseen = incoming.join(wh.table(COUNTER_OBSERVATIONS).select(*key), key, "left_anti")
+    wh.append(COUNTER_OBSERVATIONS, unseen)
     sites = incoming.select("location_id").distinct()
-    periods = counter_periods(wh.table(COUNTER_OBSERVATIONS).join(sites, "location_id", "left_semi"))
-    if not wh.exists(COUNTER_HISTORY):
-        wh.replace(COUNTER_HISTORY, periods)
-        return
-    kept = wh.table(COUNTER_HISTORY).join(sites, "location_id", "left_anti")
-    wh.rewrite(COUNTER_HISTORY, kept.unionByName(periods))
+    groups = partition_values(sites.select(group), SITE_GROUP)  # SITE_GROUPS values at most
+    periods = counter_periods(wh.table(COUNTER_OBSERVATIONS).join(sites, "location_id", "left_semi")).select("*", group)
+    if wh.exists(COUNTER_HISTORY):
+        stored = wh.table(COUNTER_HISTORY).where(F.col(SITE_GROUP).isin(groups))
+        periods = stored.join(sites, "location_id", "left_anti").unionByName(periods)
+    wh.overwrite_partitions(COUNTER_HISTORY, periods, SITE_GROUP, groups)

@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings the engine relies on: AQE for runtime re-planning (coalescing,
 # skew splits, broadcast of sides that turn out small) and session-independent
-# timestamps.
+# timestamps. Checkpoint files go once nothing refers to them any more.
 ENGINE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -52,8 +52,13 @@ class Warehouse:
         With ``cluster`` the rows are range-partitioned and sorted by the
         spec's key, so each file covers a narrow key range and Parquet
         min/max statistics let lookups by key skip most files.
+
+        With ``partition_by`` the rows of a partition are brought together
+        first, so each gets one file, or a few if it is large.
         """
         self.drop_table(table)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         if spec is None:
             df.write.format("parquet").partitionBy(*partition_by).saveAsTable(self.name(table))
             return
@@ -115,7 +120,7 @@ class Warehouse:
         touched partition that ``df`` leaves without rows is dropped. The
         cost follows the touched partitions, not the size of the table.
         """
-        frozen = df.checkpoint(eager=True)
+        frozen = df.hint("rebalance", partition_by).checkpoint(eager=True)
         if not self.exists(table):
             self._create_partitioned(table, frozen, partition_by, spec)
         # Distinct values of the partition column: at most len(touched).

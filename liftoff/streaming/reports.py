@@ -78,6 +78,7 @@ class HourlyLandingsSink:
         self.wh = wh
 
     def merge(self, updated: DataFrame, batch_id: int) -> None:
+        updated = updated.checkpoint(eager=True)  # read twice below; the stateful batch runs once
         if not self.wh.exists(THROUGHPUT):
             self.wh.replace(THROUGHPUT, updated)
             return

@@ -8,11 +8,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from liftoff.operators.flatten import flatten_records
+from liftoff.operators.history import counter_history
 from liftoff.plans import jobs
 from liftoff.plans.feed_plan import FeedPlan
+from liftoff.plans.load import COUNTER_HISTORY, SITE_GROUP, merge_counter_history
 from liftoff.schema import DIMENSIONS, LAUNCH
+from liftoff.session import fresh_dir
 from liftoff.sources.feed import read_feed
-from liftoff.streaming.page_load import PageLoader
+from liftoff.sources.warehouse import Warehouse
+from liftoff.streaming.page_load import PageLoader, landing_stream, run_available
+from tests.fixtures import feed_frame, record, worked_pages
 
 
 def same(a, b):
@@ -86,3 +92,97 @@ def test_refetched_page_moves_first_record(spark, data_root):
     )
     loader.merge(refetch)
     _check_equals_full_load(loader, feed.unionByName(refetch))
+
+
+class Stopped(Exception):
+    pass
+
+
+class StoppingWarehouse(Warehouse):
+    """Raises instead of the write that ``writes_left`` counts down to."""
+
+    writes_left = None
+
+    def _count(self):
+        if self.writes_left == 0:
+            raise Stopped
+        if self.writes_left is not None:
+            self.writes_left -= 1
+
+    def append(self, *args, **kw):
+        self._count()
+        super().append(*args, **kw)
+
+    def overwrite_partitions(self, *args, **kw):
+        self._count()
+        super().overwrite_partitions(*args, **kw)
+
+
+def _stop_before_each_write(wh, merge):
+    """Runs ``merge`` again and again, each time stopped one write later, until it gets through."""
+    for writes in range(100):
+        wh.writes_left = writes
+        try:
+            merge()
+        except Stopped:
+            continue
+        wh.writes_left = None
+        return writes
+    raise AssertionError("never got through")
+
+
+def _small_feed(spark):
+    pages = worked_pages()
+    pages[2].append(record("L8", 1, "Alpha", None, 102, 4, "IND", 1, 3, "2022-01-01T00:00:00Z"))
+    return feed_frame(spark, pages)
+
+
+def test_landing_in_two_parts_loads_whole(spark):
+    feed = _small_feed(spark)
+    loader = PageLoader(jobs.new_warehouse(spark), block_pages=2)
+    loader.merge(feed.where("pos % 2 = 1"))
+    loader.merge(feed.where("pos % 2 = 0"))
+    loader.merge(feed.where("pos % 2 = 1"))
+    _check_equals_full_load(loader, feed)
+    # The last part of a page makes it invalid: what its first part brought goes again.
+    broken = feed.withColumn("rocket", F.when(~F.expr("page_no = 0 AND pos = 3"), F.col("rocket")))
+    loader = PageLoader(jobs.new_warehouse(spark), block_pages=2)
+    loader.merge(broken.where("pos < 2"))
+    loader.merge(broken.where("pos >= 2"))
+    _check_equals_full_load(loader, broken)
+
+
+def test_loader_stopped_before_each_write_goes_on(spark):
+    feed = _small_feed(spark)
+    wh = StoppingWarehouse(spark, fresh_dir(spark, "stops"))
+    loader = PageLoader(wh, block_pages=2)
+    loader.merge(feed.where("pos < 2"))
+    assert _stop_before_each_write(wh, lambda: loader.merge(feed.where("pos >= 2"))) > 5
+    _check_equals_full_load(loader, feed)
+
+
+def test_counter_history_stopped_before_each_write_goes_on(spark):
+    flat = flatten_records(_small_feed(spark))
+    wh = StoppingWarehouse(spark, fresh_dir(spark, "stops"))
+    merge_counter_history(wh, flat.where("page_no = 1"))
+    assert _stop_before_each_write(wh, lambda: merge_counter_history(wh, flat)) == 2
+    same(wh.table(COUNTER_HISTORY).drop(SITE_GROUP), counter_history(flat))
+
+
+def test_partitioned_tables_get_one_file_per_block(spark):
+    rows = spark.range(0, 4000, numPartitions=16).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(20)))
+    wh = Warehouse(spark, fresh_dir(spark, "files"))
+    wh.replace("whole", rows, partition_by=("block",))
+    wh.overwrite_partitions("by_block", rows, "block", list(range(20)))
+    for table in ("whole", "by_block"):
+        assert len(wh.table(table).inputFiles()) == 20
+
+
+def test_stream_resumes_from_its_checkpoint(spark):
+    feed = _small_feed(spark)
+    base = fresh_dir(spark, "resume")
+    loader = PageLoader(Warehouse(spark, f"{base}/warehouse"), block_pages=2)
+    for part in ("pos < 2", "pos >= 2"):
+        feed.where(part).coalesce(1).write.mode("append").parquet(f"{base}/landed")
+        run_available(loader, landing_stream(spark, f"{base}/landed"), f"{base}/checkpoint")
+    _check_equals_full_load(loader, feed)

@@ -146,7 +146,7 @@ def test_counter_history_merge_equals_rebuild(spark, data_root):
     L.merge_counter_history(wh, first)
     L.merge_counter_history(wh, second)
     L.merge_counter_history(wh, second)
-    same(wh.table(L.COUNTER_HISTORY), counter_history(flat))
+    same(wh.table(L.COUNTER_HISTORY).drop(L.SITE_GROUP), counter_history(flat))
 
 
 def test_export_rerun_replaces_rows(spark, tables_dir):
