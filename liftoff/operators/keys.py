@@ -11,19 +11,19 @@ from liftoff.schema import ARRIVAL
 
 
 def first_wins(
-    df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ARRIVAL
+    df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ARRIVAL, last: bool = False
 ) -> DataFrame:
-    """One row per non-NULL key: all columns of its first record by ``order``.
+    """One row per non-NULL key: all columns of its first (or ``last``) record by ``order``.
 
     The whole row of the first record survives, NULLs included; values are
     never merged across records. Planned as a row_number limit, which Spark
     applies partially before the shuffle, so a hot key (one site holding a
     large share of records) sends one row per map task, not all its records.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(key).orderBy(*[F.desc(c) if last else F.asc(c) for c in order])
     return (
         df.where(F.col(key).isNotNull())
-        .select(key, *[c for c in columns if c != key], *order)
+        .select(*dict.fromkeys([key, *columns, *order]))
         .withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
         .select(key, *[c for c in columns if c != key])
@@ -39,7 +39,7 @@ def dense_ids(
     df: DataFrame,
     id_col: str,
     group: str = "page_no",
-    order: str = "pos",
+    order: str | list[str] = "pos",
     start: Column | int = 1,
     block_size: int = 4096,
     rank: str | None = None,

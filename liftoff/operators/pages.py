@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftoff.operators.keys import dense_ids
-from liftoff.operators.sequence import day_bucket
-from liftoff.schema import PAGE_SIZE
+from liftoff.schema import PAGE_SIZE, REQUEST_PAUSE
 
 
 def landings(page_log: DataFrame) -> DataFrame:
@@ -54,54 +53,83 @@ def page_accounting(page_log: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     )
 
 
-def _later_minimum(first_ok: DataFrame, block_size: int) -> DataFrame:
-    """Adds ``later_min``: earliest first_ok_at among pages with a greater number.
-
-    A suffix minimum computed in blocks of page numbers: within a block by a
-    window per block, across blocks by a window over one row per block.
-    """
-    rows = first_ok.withColumn("_block", F.floor(F.col("page_no") / block_size))
-    after = Window.partitionBy("_block").orderBy("page_no").rowsBetween(1, Window.unboundedFollowing)
-    blocks = rows.groupBy("_block").agg(F.min("first_ok_at").alias("_bmin"))
-    later_blocks = blocks.withColumn(
-        "_after_block",
-        F.min("_bmin").over(Window.orderBy("_block").rowsBetween(1, Window.unboundedFollowing)),
-    ).select("_block", "_after_block")
-    return (
-        rows.withColumn("_in_block", F.min("first_ok_at").over(after))
-        .join(later_blocks, "_block")
-        .withColumn("later_min", F.least("_in_block", "_after_block"))
-        .drop("_block", "_in_block", "_after_block")
-    )
-
-
-def late_pages(page_log: DataFrame, block_size: int = 4096) -> DataFrame:
+def late_pages(page_log: DataFrame, chunk: int = 4096) -> DataFrame:
     """Pages first landed after a later page had already landed.
 
-    overtaken_by counts later pages with an earlier first landing. Such pages
-    landed between the earliest of them and the late page, so each late page
-    is matched only against pages of those landing days (a band join on the
-    day), never against all pages.
+    ``overtaken_by`` counts the later pages with an earlier first landing. A
+    page number is greater than another if, at the highest bit in which they
+    differ, it has the 1. So at each bit, pages that agree in all higher bits
+    form a group, and every page with a 0 counts the 1s that landed before it:
+    a running sum. Each page takes part once per bit, and no pages are paired.
+    The sums run over ``chunk`` landings at a time, on top of the totals of the
+    chunks before.
     """
     first_ok = (
         page_log.where(F.col("http_status") == 200)
         .groupBy("page_no")
         .agg(F.min("landed_at").alias("first_ok_at"))
     )
-    late = _later_minimum(first_ok, block_size).where(F.col("later_min") < F.col("first_ok_at"))
-    probe = late.select(
-        "page_no",
-        "first_ok_at",
-        F.explode(F.sequence(day_bucket("later_min"), day_bucket("first_ok_at"))).alias("_day"),
-    )
-    others = first_ok.select(
-        F.col("page_no").alias("_q"), F.col("first_ok_at").alias("_t"), day_bucket("first_ok_at").alias("_day")
+    top = first_ok.agg(F.max("page_no")).first()[0] or 0
+    at = F.col("first_ok_at")
+    minute = F.datediff(at, F.lit("1970-01-01").cast("date")).cast("bigint") * 1440 + F.hour(at) * 60 + F.minute(at)
+    # Pages that landed at the same time rank by number, so none counts as earlier than a lower one.
+    ranked = dense_ids(first_ok.withColumn("_minute", minute), "_rank", "_minute", ["first_ok_at", "page_no"])
+    bits = F.sequence(F.lit(0), F.lit(max(int(top).bit_length() - 1, 0)))
+    group, part = ["_bit", "_higher"], F.floor(F.col("_rank") / chunk)
+    placed = ranked.select("*", F.explode(bits).alias("_bit"), part.alias("_chunk")).withColumns(
+        {"_higher": F.expr("shiftright(page_no, _bit + 1)"), "_one": F.expr("shiftright(page_no, _bit) & 1")}
     )
+    before = (Window.unboundedPreceding, -1)
+    earlier = F.sum("_n").over(Window.partitionBy(*group).orderBy("_chunk").rowsBetween(*before))
+    totals = placed.groupBy(*group, "_chunk").agg(F.sum("_one").alias("_n")).withColumn("_earlier", earlier)
+    inside = F.sum("_one").over(Window.partitionBy(*group, "_chunk").orderBy("_rank").rowsBetween(*before))
     return (
-        probe.join(others, "_day")
-        .where((F.col("_q") > F.col("page_no")) & (F.col("_t") < F.col("first_ok_at")))
+        placed.withColumn("_inside", inside)
+        .where("_one = 0")
+        .join(totals.drop("_n"), [*group, "_chunk"])
         .groupBy("page_no", "first_ok_at")
-        .agg(F.count(F.lit(1)).alias("overtaken_by"))
+        .agg(F.sum(F.coalesce("_inside", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("overtaken_by"))
+        .where("overtaken_by > 0")
+    )
+
+
+def refetch_plan(
+    page_log: DataFrame, flat: DataFrame, page_size: int = PAGE_SIZE, pause_seconds: int = REQUEST_PAUSE
+) -> DataFrame:
+    """Pages of the listing that the next crawl has to fetch, why, and when each request starts.
+
+    ``flat`` holds the records of each page's chosen landing. A page is fetched
+    again if it never landed (``not_landed``), if one of its records is invalid
+    (``rejected``), or if one of its launches was due after the page landed and
+    is past by now (``outdated``): its stored status is older than its flight.
+    "Now" is the last landing in the log, and the listing is as long as its
+    latest response says. Without such a response there is nothing to plan.
+    """
+    ok = F.col("http_status") == 200
+    told = F.when(ok & F.col("count").isNotNull(), F.struct("landed_at", "page_no", "count"))
+    now, latest = page_log.agg(F.max("landed_at"), F.max(told)).first() or (None, None)
+    pages = 0 if latest is None else -(-int(latest["count"]) // page_size)
+    listed = page_log.sparkSession.range(0, pages).select(F.col("id").alias("page_no"))
+    due = (F.col("launch_time") > F.col("landed_at")) & (F.col("launch_time") <= F.lit(now).cast("timestamp_ntz"))
+    held = flat.groupBy("page_no").agg(
+        F.max(F.size("violations") > 0).alias("_rejected"), F.max(F.coalesce(due, F.lit(False))).alias("_outdated")
+    )
+    landed = page_log.where(ok).select("page_no", F.lit(True).alias("_landed")).distinct()
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("_landed").isNull(), "not_landed"),
+            F.when(F.col("_outdated"), "outdated"),
+            F.when(F.col("_rejected"), "rejected"),
+        )
+    )
+    wanted = (
+        listed.join(landed, "page_no", "left")
+        .join(held, "page_no", "left")
+        .select("page_no", reasons.alias("reasons"), F.lit(1).alias("_one"))
+        .where(F.size("reasons") > 0)
+    )
+    return dense_ids(wanted, "request_no", rank="_one").select(
+        "page_no", "reasons", "request_no", (pause_seconds * (F.col("request_no") - 1)).alias("start_seconds")
     )
 
 

@@ -39,7 +39,8 @@ class FeedPlan:
 
     @cached_property
     def flat(self) -> DataFrame:
-        return flatten_records(self.chosen)
+        """Converted before the landing of a page is chosen, so a report shuffles only the columns it needs."""
+        return chosen_landing_rows(flatten_records(self.feed))
 
     @cached_property
     def kept(self) -> DataFrame:

@@ -8,9 +8,12 @@ session's shared folder and return what they stored.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftoff.operators import changes as C
 from liftoff.operators import flatten as flat_ops
 from liftoff.operators import history as H
 from liftoff.operators import integrity as I
@@ -437,6 +440,39 @@ def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.late_pages(read_page_log(spark, tables_dir))
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages that the next crawl has to fetch again, with reasons and start times."""
+    return P.refetch_plan(read_page_log(spark, tables_dir), _plan(spark, tables_dir).flat)
+
+
+def unloaded_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed launches missing from the loaded ones, and which landing could supply them."""
+    return C.unloaded_launches(flat_ops.flatten_records(read_feed(spark, tables_dir)))
+
+
+def refresh_change_report(spark: SparkSession, tables_dir: str, earlier: datetime | None = None) -> DataFrame:
+    """Launches that a full refresh adds, removes or alters against one at the time ``earlier``.
+
+    By default that is 14 days before the last landing.
+    """
+    feed = read_feed(spark, tables_dir)
+    if earlier is None:
+        last = feed.agg(F.max("landed_at")).first()[0]
+        earlier = last and last - timedelta(days=14)
+    before = feed.where(F.col("landed_at") <= star_ops.timestamp_literal(earlier))
+    return C.load_changes(FeedPlan(before).kept, FeedPlan(feed).kept)
+
+
+def dimension_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load, then the dimension rows brought up to their newest landed attributes; returns the changes."""
+    return L.refresh_dimensions(_full_load(spark, tables_dir), _every_landing(spark, tables_dir))
+
+
+def launch_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load, then one table of launches with the attributes of all their dimensions."""
+    return L.write_wide_launches(_full_load(spark, tables_dir))
+
+
 def launch_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains on flown launches and scores the launches not flown yet."""
     p = _plan(spark, tables_dir)

@@ -17,9 +17,12 @@ The internal tables are partitioned by ``page_block`` (page_no div 1024).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftoff.operators.changes import refreshed_dimension
 from liftoff.operators.flatten import stage_for_load
 from liftoff.operators.history import (
     counter_observations,
@@ -32,7 +35,7 @@ from liftoff.operators.keys import dense_ids, insert_if_absent
 from liftoff.operators.star import dimension, load_time, rejected_pages, rejected_rows, timestamp_literal
 from liftoff.plans.feed_plan import FeedPlan
 from liftoff.plans.views import VIEWS
-from liftoff.schema import DIMENSIONS, LAUNCH, LAUNCH_RECORD_COLUMNS
+from liftoff.schema import DIMENSIONS, LAUNCH, LAUNCH_RECORD_COLUMNS, WIDE_COLUMNS
 from liftoff.sources.archive import raw_page_archive
 from liftoff.sources.warehouse import Warehouse, partition_values
 
@@ -51,6 +54,8 @@ COUNTER_HISTORY = "location_counter_history"
 COUNTER_OBSERVATIONS = "location_counter_observation"
 SITE_GROUP, SITE_GROUPS = "site_group", 64
 LANDING_KEY = ["page_no", "pos", "landed_at"]
+WIDE = "launch_wide"
+LANDED_RECORDS = "landed_record"
 
 
 def _kept(records: DataFrame, on_error: str) -> DataFrame:
@@ -253,3 +258,40 @@ def merge_counter_history(wh: Warehouse, flat_records: DataFrame) -> None:
         stored = wh.table(COUNTER_HISTORY).where(F.col(SITE_GROUP).isin(groups))
         periods = stored.join(sites, "location_id", "left_anti").unionByName(periods)
     wh.overwrite_partitions(COUNTER_HISTORY, periods, SITE_GROUP, groups)
+
+
+def write_wide_launches(wh: Warehouse) -> DataFrame:
+    """Stores every launch with the attributes its keys point to, one folder per launch year; returns the table.
+
+    Attributes come from the dimension tables, also where the launch's own
+    record said otherwise. A launch without a mission keeps NULL there.
+    """
+    wide = wh.table(LAUNCH.name).withColumn("year", F.year("launch_time"))
+    for spec in DIMENSIONS:
+        attributes = wh.table(spec.name)
+        if spec.key != "location_id":  # the launch's own site counts, not its pad's
+            attributes = attributes.drop("location_id")
+        wide = wide.join(attributes, spec.key, "left")
+    wh.replace(WIDE, wide.select(*WIDE_COLUMNS), partition_by=("year",))
+    return wh.table(WIDE).select(*WIDE_COLUMNS)
+
+
+def refresh_dimensions(wh: Warehouse, landed: DataFrame) -> DataFrame:
+    """Brings the stored dimension rows up to their newest landed attributes.
+
+    ``landed`` holds the flat records of every landing. No key comes or goes,
+    and launches stay as they are. Returns the rows changed as (table_name,
+    key_value, changed_columns, seen_at); a second run finds none.
+    """
+    wh.replace(LANDED_RECORDS, landed)
+    reports, tables = [], {}
+    for spec in DIMENSIONS:
+        rows = refreshed_dimension(wh.table(spec.name), wh.table(LANDED_RECORDS), spec).checkpoint(eager=True)
+        tables[spec.name] = rows.select(spec.key, "new.*"), spec
+        changed = rows.where(F.size("changed_columns") > 0)
+        reports.append(
+            changed.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key_value"), "changed_columns", "seen_at")
+        )
+    for name, (rows, spec) in tables.items():
+        wh.replace(name, rows, spec)
+    return reduce(DataFrame.unionByName, reports)

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 # Records per page of the upstream listing; page n holds records
 # n*100+1 .. n*100+100.
 PAGE_SIZE = 100
+# Seconds a crawl pauses after each request.
+REQUEST_PAUSE = 280
 
 # Status ids with a meaning for the reports: 3 succeeded, 4 and 7 failed;
 # together they are the "flown" launches.
@@ -281,3 +283,13 @@ LAUNCH_RECORD_COLUMNS = LAUNCH.columns[1:-1]
 # The two stored views.
 LEADING_COUNTRY_VIEW = "leading_country_per_year_vw"
 FAMILY_STATS_VIEW = "rocket_family_stats_vw"
+
+# The wide launch table: the launch, then the attributes of each of its keys.
+WIDE_COLUMNS = (
+    "launch_id", "launch_name", "launch_time", "year",
+    "status_id", "status_name",
+    "rocket_id", "rocket_config_id", "rocket_name", "rocket_family", "rocket_variant",
+    "mission_id", "mission_name", "type", "orbit_name",
+    "location_id", "location_name", "country_code",
+    "pad_id", "pad_name", "latitude", "longitude",
+)
