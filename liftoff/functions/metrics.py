@@ -33,7 +33,7 @@ def page_label(page_no: Column, page_size: int = PAGE_SIZE) -> Column:
 
 def label_page_no(label: Column, page_size: int = PAGE_SIZE) -> Column:
     """Page number parsed back from an ids_<first>-<last>.json label."""
-    first = F.regexp_extract(label, r"ids_([0-9]+)-[0-9]+", 1).cast("bigint")
+    first = F.regexp_extract(label, r"ids_([0-9]+)-[0-9]+", 1).try_cast("bigint")
     return F.floor((first - 1) / page_size).cast("bigint")
 
 
