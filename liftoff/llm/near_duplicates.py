@@ -3,8 +3,8 @@
 1. Every text becomes the set of its word shingles, with a MinHash signature.
    Documents with equal sets form one class, which takes part once.
 2. Each tree of the forest orders the classes by its own rotation of the
-   signature. Classes that share a prefix of the order form a region. Where a
-   region holds too many classes, its prefix grows until it doesn't.
+   signature. Classes that share a prefix of the order form a region. Where too
+   many do, they are dealt into blocks, and every two blocks form a region.
 3. In each region the signatures estimate all similarities. A maximum
    spanning tree over them joins any two similar members by a path of links at
    least as strong as their own, so it loses no component; each member's best
@@ -31,7 +31,7 @@ HASHES = 128
 GROUPS = HASHES // 4
 #: Sorted orders. Two sets of similarity 0.8 share the first group of at least one with probability 1 - 3e-5.
 TREES = 20
-#: Classes in a region, beyond which its prefix grows.
+#: Classes in a region, beyond which it is dealt into blocks of half as many.
 REGION = 2048
 #: Best partners of a member that are compared besides those of the spanning tree.
 PARTNERS = 6
@@ -97,27 +97,19 @@ def _with_signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _regions(signed: DataFrame) -> DataFrame:
-    """(region, doc_id): who shares a prefix with someone else in one of the orders, at the depth that fits there."""
-    group = lambda i: F.col("groups")[i % GROUPS]
-    orders = [
-        F.struct(
-            F.lit(t).alias("tree"), group(t).alias("p4"), group(t + 1).alias("p8"), F.xxhash64(group(t + 2), group(t + 3)).alias("p16")
-        )
-        for t in range(TREES)
-    ]
+    """(region, tree, n, doc_id): who shares a prefix with ``n - 1`` others in one of the orders.
+
+    A prefix with more than ``REGION`` classes is dealt into blocks, and every two
+    blocks make a region, so that any two of its classes still meet.
+    """
     size = lambda *keys: F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    k4, k8, k16 = ("tree", "p4"), ("tree", "p4", "p8"), ("tree", "p4", "p8", "p16")
-    shared = signed.select("doc_id", F.inline(F.array(*orders))).withColumn("n4", size(*k4)).filter("n4 > 1")
-    fits = shared.filter(F.col("n4") <= REGION).select(F.xxhash64(*k4).alias("region"), "doc_id")
-    dense = shared.filter(F.col("n4") > REGION).withColumn("n8", size(*k8)).withColumn("n16", size(*k16))
-    # Classes alike in 16 values and still too many: pieces of the order, each with the next one's first member.
-    place = F.row_number().over(Window.partitionBy(*k16).orderBy("doc_id")) - 1
-    piece = F.floor(F.col("place") / REGION)
-    deeper = dense.withColumn("place", F.when(F.col("n16") > REGION, place).otherwise(F.lit(1))).select(
-        "doc_id", "n8", *k16, F.explode(F.when(F.col("place") % REGION == 0, F.array(piece - 1, piece)).otherwise(F.array(piece))).alias("piece")
-    )
-    region = F.when(F.col("n8") <= REGION, F.xxhash64(*k8)).otherwise(F.xxhash64(*k16, "piece"))
-    return fits.union(deeper.select(region.alias("region"), "doc_id"))
+    shared = signed.select("doc_id", F.posexplode(F.slice("groups", 1, TREES)).alias("tree", "prefix"))
+    shared = shared.withColumn("region", F.xxhash64("tree", "prefix")).withColumn("blocks", F.ceil(2 * size("region") / REGION))
+    own = F.pmod(F.xxhash64("doc_id", "tree"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own)
+    cells = F.transform(others, lambda other: F.xxhash64("region", F.least(own, other), F.greatest(own, other)))
+    dealt = shared.select("tree", "doc_id", F.explode(F.when(F.col("blocks") > 2, cells).otherwise(F.array("region"))).alias("region"))
+    return dealt.select("region", "tree", size("region").alias("n"), "doc_id").filter("n > 1")
 
 
 def _candidates(signed: DataFrame, percent: int) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from liftoff.llm import exact_duplicates as exact
+from liftoff.llm import near_duplicates
 from liftoff.llm.components import connected_components
 from liftoff.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
 
@@ -53,8 +54,6 @@ def test_near_duplicates_match_direct_comparison(spark, words):
 
 
 def test_dense_regions_are_split_and_stay_connected(spark, monkeypatch):
-    from liftoff.llm import near_duplicates
-
     monkeypatch.setattr(near_duplicates, "REGION", 8)
     base = [f"w{i}" for i in range(300)]
     texts = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(60)]
@@ -62,6 +61,21 @@ def test_dense_regions_are_split_and_stay_connected(spark, monkeypatch):
     assert {r.component_id for r in mark_near_duplicates(docs).collect()} == {0}
 
 
+def test_any_two_that_share_a_prefix_meet_in_dense_regions(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "REGION", 32)
+    common = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*common, *(f"own{k}x{i}" for i in range(60))]) for k in range(200)]
+    signed = near_duplicates._with_signatures(spark.createDataFrame(list(enumerate(texts)), SCHEMA), 5)
+    regions = {}
+    for r in near_duplicates._regions(signed).collect():
+        regions.setdefault(r.region, set()).add(r.doc_id)
+    met = {pair for x in regions.values() for pair in itertools.combinations(sorted(x), 2)}
+    groups = {r.doc_id: r.groups[: near_duplicates.TREES] for r in signed.collect()}
+    alike = {(i, j) for i, j in itertools.combinations(range(200), 2) if any(x == y for x, y in zip(groups[i], groups[j], strict=True))}
+    assert alike <= met and len(alike) > 10_000
+    assert max(map(len, regions.values())) < 64
+
+
 def test_dropping_near_duplicates_keeps_columns_and_empty_tables(spark):
     rows = [(2, "a b c d e f", "x"), (1, "a b c d e f", "y"), (3, None, None), (None, "other words than those before it", "z")]
     docs = spark.createDataFrame(rows, SCHEMA + ", component_id string")
