@@ -6,11 +6,12 @@
    signature. Classes that share a prefix of the order form a region. Where too
    many do, they are dealt into blocks, and every two blocks form a region.
 3. In each region the signatures estimate all similarities. A maximum
-   spanning tree over them joins any two similar members by a path of links at
-   least as strong as their own, so it loses no component; each member's best
-   partners come on top, against errors of the estimates.
+   spanning tree over them and each member's best partners are proposed.
 4. Proposed pairs are compared on their full sets, and components follow from
    the confirmed links.
+5. Estimates err, so false partners can crowd out true ones. Members of a region
+   that may still be similar across two components meet once more with their
+   full sets, all with all, and the links found there join the components.
 """
 
 from __future__ import annotations
@@ -56,8 +57,14 @@ def mark_near_duplicates(
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     marks = cut(_with_signatures(docs, words))
     classes = cut(marks.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")))
-    pairs = cut(_candidates(marks.select("doc_id", "groups").join(classes, F.col("doc_id") == F.col("node"), "left_semi"), percent))
+    signed = marks.select("doc_id", "groups").join(classes, F.col("doc_id") == F.col("node"), "left_semi")
+    regions = cut(_regions(signed))
+    pairs = cut(_candidates(regions, signed, percent))
     found = connected_components(confirmed(pairs, docs, words, percent))
+    open_members = cut(_open_members(regions, signed, found, percent))
+    if not open_members.isEmpty():
+        links = _links_across(open_members, docs, words, percent)
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     names = classes.join(found, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id")
     )
@@ -112,25 +119,36 @@ def _regions(signed: DataFrame) -> DataFrame:
     return dealt.select("region", "tree", size("region").alias("n"), "doc_id").filter("n > 1")
 
 
-def _candidates(signed: DataFrame, percent: int) -> DataFrame:
+def _floor(percent: int) -> int:
+    """Equal values in the signatures of two sets, below which they aren't similar enough."""
+    return int((percent / 100 - SLACK) * HASHES)
+
+
+def _candidates(regions: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """(a, b), a < b: pairs of similar signatures that link up every region."""
-    floor = int((percent / 100 - SLACK) * HASHES)
+    floor = _floor(percent)
     id_type = signed.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_regions(batches):
-            lists = batch.column(2)
-            values = lists.flatten().to_numpy().view(np.uint16).reshape(len(lists), HASHES)
-            region = batch.column(0).to_numpy()
-            cuts = np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1], [True]]))
-            a, b = _partners(values, cuts, floor)
+            a, b = _partners(_values(batch.column(2)), _cuts(batch), floor)
             yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(x)) for x in (a, b)], ["a", "b"])
 
-    members = _regions(signed).join(signed, "doc_id").select("region", "doc_id", "groups")
+    members = regions.join(signed, "doc_id").select("region", "doc_id", "groups")
     found = members.repartition("region").sortWithinPartitions("region").mapInArrow(run, f"a {id_type}, b {id_type}")
     return found.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _values(groups: pa.ListArray) -> np.ndarray:
+    return groups.flatten().to_numpy().view(np.uint16).reshape(len(groups), HASHES)
+
+
+def _cuts(batch: pa.RecordBatch) -> np.ndarray:
+    """The first row of each region, and the end."""
+    region = batch.column(0).to_numpy()
+    return np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1], [True]]))
+
+
 def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows, sorted by region, in batches that don't part a region."""
     rest = None
@@ -153,10 +171,7 @@ def _partners(values: np.ndarray, cuts: np.ndarray, floor: int) -> tuple[np.ndar
     twos = twos[(values[twos] == values[twos + 1]).sum(1) >= floor]
     out = [(twos, twos + 1)]
     for start, n in zip(cuts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
-        x, alike = np.ascontiguousarray(values[start : start + n].T), np.zeros((n, n), dtype=np.uint8)
-        for row in x:
-            alike += row[:, None] == row
-        np.fill_diagonal(alike, 0)
+        alike = _alike(values[start : start + n])
         k = min(PARTNERS, n - 1)
         best = np.argpartition(alike, n - k, axis=1)[:, n - k :]
         i, j = np.repeat(np.arange(n), k), best.ravel()
@@ -167,6 +182,15 @@ def _partners(values: np.ndarray, cuts: np.ndarray, floor: int) -> tuple[np.ndar
     return tuple(np.concatenate([x[k] for x in out]) for k in (0, 1))
 
 
+def _alike(values: np.ndarray) -> np.ndarray:
+    """How many values each two signatures have in common; 0 for one with itself."""
+    alike = np.zeros((len(values), len(values)), dtype=np.uint8)
+    for row in np.ascontiguousarray(values.T):
+        alike += row[:, None] == row
+    np.fill_diagonal(alike, 0)
+    return alike
+
+
 def _spanning_tree(alike: np.ndarray, floor: int) -> tuple[np.ndarray, np.ndarray]:
     """Prim's maximum spanning tree, without its links below ``floor``."""
     best, parent = alike[0].astype(np.int16), np.zeros(len(alike), dtype=np.int64)
@@ -183,8 +207,90 @@ def _spanning_tree(alike: np.ndarray, floor: int) -> tuple[np.ndarray, np.ndarra
     return a, b
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough; ``docs`` has doc_id and text."""
+def _open_members(regions: DataFrame, signed: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """(region, doc_id, component): members with a similar signature in another component of their region.
+
+    Two members count in the first of the orders that they meet in. Of a region
+    with few members, all similar pairs have been compared.
+    """
+    floor = _floor(percent)
+    id_type = signed.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_regions(batches):
+            values, component, tree = _values(batch.column(2)), batch.column(3).to_numpy(), batch.column(4).to_numpy()
+            cuts, wanted = _cuts(batch), np.zeros(len(batch), dtype=bool)
+            for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                own = component[start:end]
+                if (own == own[0]).all():
+                    continue
+                across = (_alike(values[start:end]) >= floor) & (own[:, None] != own)
+                for prefix in np.ascontiguousarray(values[start:end].view(np.int64)[:, : tree[start]].T):
+                    across &= prefix[:, None] != prefix
+                wanted[start:end] = across.any(axis=1)
+            yield batch.select(["region", "doc_id", "component"]).filter(pa.array(wanted))
+
+    members = (
+        regions.filter(F.col("n") > PARTNERS + 1)
+        .join(signed, "doc_id")
+        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("region", "doc_id", "groups", F.xxhash64(F.coalesce("component", "doc_id")).alias("component"), "tree")
+    )
+    return members.repartition("region").sortWithinPartitions("region").mapInArrow(run, f"region long, doc_id {id_type}, component long")
+
+
+def _links_across(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): links that join the components of each region wherever two full sets are similar enough."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_regions(batches):
+            cuts = _cuts(batch)
+            for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                part = batch.slice(start, end - start)
+                own, sets = part.column(2).to_numpy(), part.column(3)
+                sizes = sets.value_lengths().to_numpy().astype(np.int64)
+                common = _common(sets.flatten().to_numpy(), sizes)
+                linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (own[:, None] != own)
+                a, b = _spanning_tree(linked.astype(np.uint8), 1)
+                yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(x)) for x in (a, b)], ["a", "b"])
+
+    sets = _full_sets(docs, members.select("doc_id").distinct(), words)
+    members = members.join(sets, "doc_id").select("region", "doc_id", "component", "shingles")
+    return members.repartition("region").sortWithinPartitions("region").mapInArrow(run, f"a {id_type}, b {id_type}")
+
+
+def _common(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets have in common; the sets follow each other in ``shingles``.
+
+    Shingles of many sets are counted by matrix products, the others pair by pair.
+    """
+    n = len(sizes)
+    order = np.argsort(shingles, kind="stable")
+    owner, shingles = np.repeat(np.arange(n), sizes)[order], shingles[order]
+    number = np.cumsum(np.concatenate([[0], shingles[1:] != shingles[:-1]]))
+    holders = np.bincount(number)[number]
+    common = np.zeros((n, n), dtype=np.float32)
+    few = (holders > 1) & (holders <= n // 8)
+    x, at = number[few], owner[few]
+    for step in range(1, n // 8):
+        same = np.flatnonzero(x[step:] == x[:-step])
+        if not len(same):
+            break
+        np.add.at(common, (at[same], at[same + step]), 1)
+    common += common.T
+    many = (holders > 1) & (holders > n // 8)
+    column, at = np.unique(number[many], return_inverse=True)[1], owner[many]
+    for first in range(0, int(column.max(initial=-1)) + 1, 1024):
+        rows = slice(*np.searchsorted(column, [first, first + 1024]))
+        held = np.zeros((n, 1024), dtype=np.float32)
+        held[at[rows], column[rows] - first] = 1
+        common += held @ held.T
+    return common.astype(np.int64)
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents whose doc_id is ``wanted``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,8 +299,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             sets = pa.ListArray.from_arrays(at.astype(np.int32), shingles.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "shingles"])
 
+    return docs.join(wanted, "doc_id", "left_semi").mapInArrow(run, f"doc_id {id_type}, shingles array<long>")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough; ``docs`` has doc_id and text."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut(docs.join(wanted, "doc_id", "left_semi").mapInArrow(run, f"doc_id {id_type}, shingles array<long>"))
+    sets = cut(_full_sets(docs, wanted, words))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common

@@ -76,6 +76,14 @@ def test_any_two_that_share_a_prefix_meet_in_dense_regions(spark, monkeypatch):
     assert max(map(len, regions.values())) < 64
 
 
+def test_false_partners_do_not_crowd_out_links(spark):
+    """Made-up texts that are all 0.79 alike by their common words; every two neighbours by id are 0.81 alike."""
+    common = [f"w{i}" for i in range(1000)]
+    text = lambda k: " ".join([*common, *(f"pair{k // 2}x{i}" for i in range(13)), *(f"own{k}x{i}" for i in range(118))])
+    docs = spark.createDataFrame([(k, text(k)) for k in range(600)], SCHEMA)
+    assert {r.doc_id: r.component_id for r in mark_near_duplicates(docs).collect()} == {k: k - k % 2 for k in range(600)}
+
+
 def test_dropping_near_duplicates_keeps_columns_and_empty_tables(spark):
     rows = [(2, "a b c d e f", "x"), (1, "a b c d e f", "y"), (3, None, None), (None, "other words than those before it", "z")]
     docs = spark.createDataFrame(rows, SCHEMA + ", component_id string")
