@@ -9,11 +9,13 @@ value each, they meet in some band with a probability of 1 - (1 - c/5)^HASHES:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.llm.common import cut, small_side
-from liftoff.llm.passages import shared_places, with_shingles
+from liftoff.llm.passages import WORDS, shared_places, with_shingles, words_of
 
 HASHES = 48
 
@@ -27,6 +29,7 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "All-Rights-Reserved": "All rights reserved.",
 }
 
 
@@ -35,19 +38,32 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
 
     ``templates`` has the columns license and text; several texts may share a
     license. A template counts as contained if at least ``percent`` per cent of
-    its distinct shingles of five words occur in one window. A document has one
+    its distinct shingles of five words occur in one window; one with fewer words
+    is a single shingle, and has to occur as a whole. A document has one
     row for each license, with its highest containment and the first place
     (shingle number from 0) of a window that has it. Rows that share an id count
     as one document; texts without words have no rows.
     """
-    known = templates.select("license", F.col("text").alias("template"))
+    known = cut(templates.select("license", F.col("text").alias("template"), F.least(F.size(words_of("text")), F.lit(WORDS)).alias("width")))
+    widths = sorted(r.width for r in known.filter("width > 0").select("width").distinct().collect()) or [WORDS]
+    found = [_contained(with_shingles(docs, id_col, text_col, "doc_id", w), known.filter(F.col("width") == w), w, percent) for w in widths]
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy("doc_id", "license")
+        .agg(F.max(F.struct("containment", (-F.col("place")).alias("back"))).alias("best"))
+        .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("place"))
+    )
+
+
+def _contained(docs: DataFrame, known: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, license, containment, place) for each window that holds a template, by shingles of ``words`` words."""
     known = cut(
-        with_shingles(known, "license", "template", "license")
+        with_shingles(known, "license", "template", "license", words)
         .filter("shingles IS NOT NULL")
         .withColumn("shingles", F.array_distinct("shingles"))
         .withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int"))
     )
-    places = shared_places(with_shingles(docs, id_col, text_col, "doc_id"), known.select("span", F.explode("shingles").alias("shingle")), "span")
+    places = shared_places(docs, known.select("span", F.explode("shingles").alias("shingle")), "span")
     at = F.floor(F.col("place") / F.col("span"))
     windows = (
         places.select("doc_id", "shingles", "span", F.explode(F.array(at - 1, at)).alias("step"))
@@ -65,7 +81,4 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
         .join(index, ["span", "band", "value"])
         .filter(100 * held >= percent * F.size("template"))
         .select("doc_id", "license", (held / F.size("template")).alias("containment"), "place")
-        .groupBy("doc_id", "license")
-        .agg(F.max(F.struct("containment", (-F.col("place")).alias("back"))).alias("best"))
-        .select("doc_id", "license", "best.containment", (-F.col("best.back")).alias("place"))
     )

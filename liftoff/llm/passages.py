@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftoff.llm.common import small_side
@@ -11,16 +11,18 @@ from liftoff.llm.common import small_side
 WORDS = 5
 
 
+def words_of(text: str) -> Column:
+    """Runs of letters and digits in lower case; NULL for NULL."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def with_shingles(df: DataFrame, id_col: str, text_col: str, id_name: str, words: int = WORDS) -> DataFrame:
     """(``id_name``, shingles): the shingles of each text in order, as an array of hashes.
 
-    Words are runs of letters and digits in lower case. A text with fewer words
-    than a shingle has all of them as its only one; NULL and a text without
-    words have none.
+    Words are those of ``words_of``. A text with fewer words than a shingle has
+    all of them as its only one; NULL and a text without words have none.
     """
-    found = df.select(
-        F.col(id_col).alias(id_name), F.filter(F.split(F.lower(text_col), r"[^\p{L}\p{N}]+"), lambda w: w != "").alias("words")
-    )
+    found = df.select(F.col(id_col).alias(id_name), words_of(text_col).alias("words"))
     # A column of its own: inside the loop over its places, the split would run again for each.
     count = F.size("words")
     every = F.transform(F.sequence(F.lit(1), count - words + 1), lambda i: F.xxhash64(F.slice("words", i, words)))

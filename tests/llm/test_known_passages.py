@@ -9,9 +9,9 @@ from liftoff.llm.license_scan import NOTICES, scan_licenses
 from liftoff.llm.url_filter import judge_urls, mine_url_rules
 
 
-def shingles(text):
+def shingles(text, n=5):
     words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
-    return [tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))] if words else []
+    return [tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))] if words else []
 
 
 def made_up_words(rng, n):
@@ -57,8 +57,10 @@ def test_licenses_match_a_direct_search(spark):
         (i, name)
         for i, doc in enumerate(docs)
         for name, notice in NOTICES.items()
-        if 100 * len(set(shingles(doc)) & set(shingles(notice))) >= 80 * len(set(shingles(notice)))
+        for n in [min(5, len(notice.split()))]
+        if 100 * len(set(shingles(doc, n)) & set(shingles(notice, n))) >= 80 * len(set(shingles(notice, n)))
     }
+    assert sum(name == "All-Rights-Reserved" for _, name in expected) > 1
     documents = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     templates = spark.createDataFrame([*NOTICES.items()], "license string, text string")
     assert {(r.doc_id, r.license) for r in scan_licenses(documents, templates).collect()} == expected
