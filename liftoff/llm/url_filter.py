@@ -33,13 +33,13 @@ def _parent_hosts(host: str) -> Column:
 
 
 def url_tokens(url: str) -> Column:
-    """Distinct tokens: parts of the host, parts of the path without digits, and names of parameters."""
-    named = lambda kind, parts: F.transform(F.filter(parts, lambda p: p.rlike(r"^[^\d]+$")), lambda p: F.concat(F.lit(kind), p))
+    """Distinct tokens: parts of the host, parts of the path that aren't numbers, and names of parameters."""
+    named = lambda kind, parts: F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.concat(F.lit(kind), p))
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\?([^#]*)", 1)
     return F.array_distinct(
         F.concat(
             named("host:", F.split(host_of(url), r"\.")),
-            named("path:", F.split(F.lower(path_of(url)), r"[/.]+")),
+            named("path:", F.filter(F.split(F.lower(path_of(url)), r"[/.]+"), lambda p: ~p.rlike(r"^\d+$"))),
             named("query:", F.transform(F.split(query, "&"), lambda p: F.substring_index(p, "=", 1))),
         )
     )

@@ -83,3 +83,10 @@ def test_url_verdicts(spark):
     found = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, rules, mined).collect()}
     assert found == dict(enumerate([*urls.values()] * 2))
     assert judge_urls(pages.limit(0), rules, mined.limit(0)).count() == 0
+
+
+def test_url_rules_can_have_digits(spark):
+    # Made-up hosts and labels.
+    labelled = [(f"http://{h}.example.com/{i}?id{i % 2}=1", h == "casino777") for h in ("casino777", "news24") for i in range(20)]
+    mined = mine_url_rules(spark.createDataFrame(labelled, "url string, bad boolean"), support=0.01)
+    assert [r.tokens for r in mined.collect()] == [["host:casino777"]]
