@@ -87,27 +87,9 @@ def foreign_key_orphans(launch: DataFrame, dims: dict[str, DataFrame], requests:
     return _union(frames).select("launch_id", "fk_column", "fk_value")
 
 
-def delete_missions(
-    launch: DataFrame, mission: DataFrame, requests: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Delete requested missions, nulling the key on their launches.
-
-    Returns (mission table after, launch table after, affected launches with
-    their old mission id).
-    """
-    gone = (
-        _existing(normalized_requests(requests), {"mission": mission}, ["mission"])
-        .select(F.col("entity_id").alias("mission_id"))
-        .distinct()
-    )
-    affected = launch.join(gone, "mission_id", "left_semi").select(
-        "launch_id", F.col("mission_id").alias("old_mission_id")
-    )
-    return (
-        mission.join(gone, "mission_id", "left_anti"),
-        null_keys(launch, "mission_id", gone),
-        affected,
-    )
+def requested_deletions(dims: dict[str, DataFrame], requests: DataFrame, entity: str) -> DataFrame:
+    """(entity, entity_id) of the existing rows of one dimension whose deletion is requested."""
+    return _existing(normalized_requests(requests), dims, [entity]).select("entity", "entity_id").distinct()
 
 
 def null_keys(launch: DataFrame, column: str, gone: DataFrame) -> DataFrame:
@@ -126,16 +108,13 @@ def restricted_delete_check(launch: DataFrame, dims: dict[str, DataFrame], reque
     )
 
 
-def apply_deletions(
-    launch: DataFrame, dims: dict[str, DataFrame], requests: DataFrame
-) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
-    """Apply requests in (requested_at, request_id) order.
+def deletion_outcomes(launch: DataFrame, dims: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """What becomes of each request when they are applied in (requested_at, request_id) order.
 
     Only a mission deletion changes launches (their key becomes NULL), so
     references to the other dimensions never change and each request's
     outcome follows from its place among requests for the same row: the
     first one acts, later ones find the row deleted (or still refused).
-    Returns (launch after, dimensions after, outcome per request).
     """
     reqs = normalized_requests(requests)
     known = F.col("entity").isin(*ENTITY_COLUMN)
@@ -159,7 +138,7 @@ def apply_deletions(
         .when(F.col("_nth") == 1, "deleted")
         .otherwise("not_found")
     )
-    report = staged.select(
+    return staged.select(
         "request_id",
         "entity",
         "entity_id",
@@ -168,14 +147,53 @@ def apply_deletions(
             "referencing_launches"
         ),
     )
-    deleted = report.where(F.col("outcome") == "deleted").select("entity", "entity_id")
-    new_dims = {}
-    for e, df in dims.items():
-        key = FOREIGN_KEYS[ENTITY_COLUMN[e]].key
-        gone = deleted.where(F.col("entity") == e).select(F.col("entity_id").alias(key))
-        new_dims[e] = df.join(gone, key, "left_anti")
-    new_launch = launch
-    for e, col in ENTITY_COLUMN.items():
-        if col in SET_NULL_ON_DELETE:
-            new_launch = null_keys(new_launch, col, deleted.where(F.col("entity") == e).select("entity_id"))
-    return new_launch, new_dims, report
+
+
+def foreign_key_check(launch: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """(fk_column, filled_keys, null_keys, orphan_launches, orphan_keys) for each foreign key of ``launch``.
+
+    Launches become (column, key) pairs, counted before they are shuffled; one
+    join then finds the dimension rows of all five keys. Each column has its
+    row, also when there are no launches.
+    """
+    pairs = [F.struct(F.lit(c).alias("fk_column"), F.col(c).alias("key")) for c in FOREIGN_KEYS]
+    counts = launch.select(F.inline(F.array(*pairs))).groupBy("fk_column", "key").agg(F.count(F.lit(1)).alias("n"))
+    known = _union([dims[t.name].select(F.lit(c).alias("fk_column"), F.col(t.key).alias("key"), F.lit(True).alias("known")) for c, t in FOREIGN_KEYS.items()])
+    columns = launch.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in FOREIGN_KEYS])).alias("fk_column"), F.lit(None).cast("int").alias("key"), F.lit(0).cast("long").alias("n"))
+    orphan = F.col("key").isNotNull() & F.col("known").isNull()
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+    return (
+        counts.join(known.distinct(), ["fk_column", "key"], "left")
+        .unionByName(columns.withColumn("known", F.lit(None).cast("boolean")))
+        .groupBy("fk_column")
+        .agg(
+            total(F.col("key").isNotNull()).alias("filled_keys"),
+            total(F.col("key").isNull()).alias("null_keys"),
+            total(orphan).alias("orphan_launches"),
+            F.count_if(orphan).alias("orphan_keys"),
+        )
+    )
+
+
+def load_audit(records: DataFrame, inserted: dict[str, DataFrame]) -> DataFrame:
+    """(page_no, table_name, records, rejected, null_keys, inserted, ignored): what became of the records of each page.
+
+    ``records`` has a column ``loads``, false where a record was rejected.
+    ``inserted`` has the page number of the record behind each new dimension row.
+    """
+    keys = {t.name: c for c, t in FOREIGN_KEYS.items()}
+    pages = records.groupBy("page_no").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~F.col("loads")).alias("rejected"),
+        *[F.count_if(F.col("loads") & F.col(c).isNull()).alias(t) for t, c in keys.items()],
+    )
+    tables = [F.struct(F.lit(t).alias("table_name"), F.col(t).alias("null_keys")) for t in keys]
+    tables.append(F.struct(F.lit("launch").alias("table_name"), F.lit(0).cast("long").alias("null_keys")))
+    audit = pages.select("page_no", "records", "rejected", F.inline(F.array(*tables)))
+    new = _union([df.select("page_no", F.lit(t).alias("table_name")) for t, df in inserted.items()])
+    new = new.groupBy("page_no", "table_name").agg(F.count(F.lit(1)).alias("new"))
+    left = F.col("records") - F.col("rejected") - F.col("null_keys")
+    rows = F.when(F.col("table_name") == "launch", left).otherwise(F.coalesce("new", F.lit(0)))
+    return audit.join(new, ["page_no", "table_name"], "left").select(
+        "page_no", "table_name", "records", "rejected", "null_keys", rows.alias("inserted"), (left - rows).alias("ignored")
+    )

@@ -174,6 +174,23 @@ def page_append_load(spark: SparkSession, tables_dir: str, start_page: int | Non
     return L.append_load(feed.where(F.col("page_no") >= s), log.where(F.col("page_no") >= s), wh)
 
 
+def append_compaction(spark: SparkSession, tables_dir: str, loads: int = 10) -> DataFrame:
+    """Loads the pages in so many runs and reports how compact that leaves the files of the six tables."""
+    feed, log = read_feed(spark, tables_dir), read_page_log(spark, tables_dir)
+    last = feed.agg(F.max("page_no")).first()[0]
+    pages = 0 if last is None else last + 1
+    wh = new_warehouse(spark)
+    for i in range(loads):
+        part = F.col("page_no").between(pages * i // loads, pages * (i + 1) // loads - 1)
+        (L.append_load if i else L.full_load)(feed.where(part), log.where(part), wh)
+    return L.file_layout(wh)
+
+
+def page_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load; returns what became of the records of each page, for every table."""
+    return _full_load(spark, tables_dir).table(L.AUDIT)
+
+
 # --------------------------------------------------------------- integrity
 
 
@@ -197,9 +214,10 @@ def mission_delete_set_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deletes requested missions in a loaded warehouse; returns the launches changed."""
     wh = _full_load(spark, tables_dir)
     requests = read_table(spark, tables_dir, "deletion_request")
-    mission, launch, affected = I.delete_missions(wh.table(LAUNCH.name), wh.table("mission"), requests)
-    affected = affected.checkpoint(eager=True)
-    wh.rewrite_all({"mission": (mission, TABLE_BY_NAME["mission"]), LAUNCH.name: (launch, LAUNCH)})
+    gone = I.requested_deletions({"mission": wh.table("mission")}, requests, "mission").checkpoint(eager=True)
+    affected = wh.table(LAUNCH.name).join(gone.withColumnRenamed("entity_id", "mission_id"), "mission_id", "left_semi")
+    affected = affected.select("launch_id", F.col("mission_id").alias("old_mission_id")).checkpoint(eager=True)
+    L.delete_dimension_rows(wh, gone)
     return affected
 
 
@@ -214,11 +232,8 @@ def deletion_request_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _full_load(spark, tables_dir)
     launch, dims = _stored(wh)
     requests = read_table(spark, tables_dir, "deletion_request")
-    new_launch, new_dims, report = I.apply_deletions(launch, dims, requests)
-    report = report.checkpoint(eager=True)
-    changed = {t.name: (new_dims[t.name], t) for t in DIMENSIONS}
-    changed[LAUNCH.name] = (new_launch, LAUNCH)
-    wh.rewrite_all(changed)
+    report = I.deletion_outcomes(launch, dims, requests).checkpoint(eager=True)
+    L.delete_dimension_rows(wh, report.where(F.col("outcome") == "deleted"))
     return report
 
 

@@ -1,25 +1,23 @@
 """Loading landed pages into the warehouse: full refresh and append.
 
-Tables written (besides the six star-schema tables):
+Every load is one change of the warehouse: readers see all of its tables and
+views at once, or none if it stops. Besides the six star-schema tables it writes
 
 * ``launch_record``   every chosen record, typed, with violations and page_ok;
                       the staged input of the star schema, written once so the
-                      six outputs read Parquet instead of recomputing the feed;
-* ``launch_source``   which record each launch row came from
-                      (launch_id, page_no, pos, landed_at, api_id); written
-                      before the launch rows, it makes an append resumable;
+                      other outputs read Parquet instead of recomputing the feed;
 * ``rejected_page`` / ``rejected_record``  quarantined input with reasons;
-* ``loaded_landing``  landings whose launch rows are all written;
-* ``raw_page``        the raw archive of every successful landing.
-
-The internal tables are partitioned by ``page_block`` (page_no div 1024).
+* ``raw_page``        the raw archive of every successful landing;
+* ``page_load_audit`` what became of the records of each page, for every table;
+* ``foreign_key_check``  the foreign keys of the launches that the load added.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftoff.operators.changes import refreshed_dimension
@@ -31,22 +29,38 @@ from liftoff.operators.history import (
     newest_versions,
     valid,
 )
-from liftoff.operators.keys import dense_ids, insert_if_absent
-from liftoff.operators.star import dimension, load_time, rejected_pages, rejected_rows, timestamp_literal
+from liftoff.operators.integrity import foreign_key_check, load_audit, null_keys
+from liftoff.operators.keys import dense_ids, first_wins, insert_if_absent
+from liftoff.operators.star import load_time, rejected_pages, rejected_rows, timestamp_literal
 from liftoff.plans.feed_plan import FeedPlan
 from liftoff.plans.views import VIEWS
-from liftoff.schema import DIMENSIONS, LAUNCH, LAUNCH_RECORD_COLUMNS, WIDE_COLUMNS
+from liftoff.schema import (
+    DIMENSIONS,
+    FOREIGN_KEYS,
+    LAUNCH,
+    LAUNCH_RECORD_COLUMNS,
+    SET_NULL_ON_DELETE,
+    TABLES,
+    WIDE_COLUMNS,
+    Table,
+)
 from liftoff.sources.archive import raw_page_archive
-from liftoff.sources.warehouse import Warehouse, partition_values
+from liftoff.sources.warehouse import SMALL_FILE_BYTES, Change, Warehouse, partition_values
 
 RECORDS = "launch_record"
 SOURCE = "launch_source"
 REJECTED_PAGES = "rejected_page"
 REJECTED_RECORDS = "rejected_record"
 ARCHIVE = "raw_page"
-BATCH = "batch_record"
-LOADED = "loaded_landing"
-# Pages per partition folder of the internal tables.
+AUDIT = "page_load_audit"
+KEY_CHECK = "foreign_key_check"
+# What a load writes besides the star schema.
+LOADED_TABLES = (RECORDS, REJECTED_PAGES, REJECTED_RECORDS, ARCHIVE, AUDIT, KEY_CHECK)
+# Appends after which those tables are compacted; the star schema is after each.
+MOST_SEGMENTS = 16
+# Page of the record from which a dimension row comes; stored with the row.
+FIRST_PAGE = "first_page_no"
+# Pages per partition folder of tables that streams update.
 PAGE_BLOCK = 1024
 LAUNCH_BY_API_ID = "launch_by_api_id"
 VERSION_BLOCK = "version_block"
@@ -87,10 +101,6 @@ def page_block(block_size: int = PAGE_BLOCK) -> Column:
     return F.floor(F.col("page_no") / block_size).cast("bigint").alias("page_block")
 
 
-def _in_blocks(df: DataFrame, blocks: list[int]) -> DataFrame:
-    return df.where(F.col("page_block").isin(blocks))
-
-
 def full_load(
     feed: DataFrame,
     page_log: DataFrame,
@@ -98,37 +108,18 @@ def full_load(
     loaded_at: str | None = None,
     on_error: str = "reject_page",
     cluster: bool = False,
+    before_step: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Replace every table and view of the warehouse from all landed pages.
+    """Replaces what earlier loads wrote by all landed pages; returns the stored launch table.
 
-    Records are validated and staged first; nothing of the star schema is
-    written before that. Dimensions are written before the launch table.
-    The internal tables are partitioned by page block, so a later append
-    touches only the folders of its own pages. Returns the stored launch table.
+    Old tables and views stay readable until the new ones are complete.
+    ``before_step`` is called with the name of each table before it is written,
+    and with "views".
     """
-    loaded_at = loaded_at or load_time()
-    plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
-    if on_error == "fail":  # refuse before anything of an earlier load is gone
-        _kept(stage_for_load(plan.flat), on_error)
-    for view in VIEWS:
-        wh.drop_view(view)
-    wh.drop_table(REJECTED_RECORDS)
-    blocked = ("page_block",)
-    wh.replace(RECORDS, stage_for_load(plan.flat).withColumn("page_block", page_block()), partition_by=blocked)
-    records = wh.table(RECORDS)
-    wh.replace(REJECTED_PAGES, rejected_pages(records.where(~F.col("page_ok")).drop("page_ok", "page_block")))
-    if on_error == "reject_row":
-        wh.replace(REJECTED_RECORDS, rejected_rows(records))
-    kept = _kept(records, on_error)
-    for spec in DIMENSIONS:
-        wh.replace(spec.name, dimension(kept, spec), spec, cluster)
-    rank = "valid_rank" if on_error == "reject_row" else "page_rank"
-    with_ids = dense_ids(kept, "launch_id", rank=rank)
-    wh.replace(SOURCE, with_ids.select("launch_id", *LANDING_KEY, "api_id", "page_block"), partition_by=blocked)
-    wh.replace(LAUNCH.name, _launch_rows(with_ids, loaded_at), LAUNCH, cluster)
-    wh.replace(LOADED, records.select("page_no", "landed_at", "page_block").distinct(), partition_by=blocked)
-    wh.replace(ARCHIVE, raw_page_archive(feed, page_log).withColumn("page_block", page_block()), partition_by=blocked)
-    create_views(wh)
+    with wh.change() as change:
+        for table in (*LOADED_TABLES, *[t.name for t in TABLES]):
+            change.drop(table)
+        _load(feed, page_log, change, loaded_at or load_time(), on_error, cluster, before_step or (lambda step: None))
     return wh.table(LAUNCH.name)
 
 
@@ -139,67 +130,124 @@ def append_load(
     loaded_at: str | None = None,
     on_error: str = "reject_page",
 ) -> DataFrame:
-    """Add later pages to loaded tables; safe to rerun or resume.
+    """Adds later pages to loaded tables; returns the whole launch table.
 
     Stored dimension rows never change: only absent keys are inserted, each
-    from its first new record. New launch rows get ids after the stored
-    maximum; every new id is recorded in launch_source before its row is
-    written, and the landing is marked loaded after, so a rerun writes only
-    rows an interrupted run left out. Internal tables are read only in the
-    page blocks of the new pages; the launch table is read only on recovery.
-
-    Appends may read the table they extend: a write only adds files, and
-    they become visible at job commit, after the read.
+    from its first new record. Launch ids continue after the stored ones.
+    Records that are stored already are left out, so the same load can run
+    again. Tables are compacted as they grow.
     """
-    loaded_at = loaded_at or load_time()
-    plan = FeedPlan(feed, on_error=on_error, loaded_at=loaded_at)
-    wh.replace(BATCH, stage_for_load(plan.flat).withColumn("page_block", page_block()))
-    batch = wh.table(BATCH)
-    blocks = [r[0] for r in batch.select("page_block").distinct().collect()]
-    landings = batch.select("page_no", "landed_at").distinct()
-
-    new_rejects = rejected_pages(batch.where(~F.col("page_ok")).drop("page_ok", "page_block")).join(
-        wh.table(REJECTED_PAGES).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti"
-    )
-    wh.append(REJECTED_PAGES, new_rejects)
-    if on_error == "reject_row":
-        new_rows = rejected_rows(batch).join(wh.table(REJECTED_RECORDS), ["page_no", "pos"], "left_anti")
-        wh.append(REJECTED_RECORDS, new_rows)
-
-    kept = _kept(batch, on_error)
-    for spec in DIMENSIONS:
-        added = insert_if_absent(wh.table(spec.name), dimension(kept, spec), spec.key)
-        wh.append(spec.name, added, spec)
-
-    assigned = _in_blocks(wh.table(SOURCE), blocks).join(landings, ["page_no", "landed_at"], "left_semi")
-    done = _in_blocks(wh.table(LOADED), blocks).select("page_no", "landed_at")
-    unfinished = assigned.join(done, ["page_no", "landed_at"], "left_anti")
-    recovering = not unfinished.isEmpty()
-    if recovering:
-        unfinished = unfinished.checkpoint(eager=True)
-    todo = kept.join(assigned.select(*LANDING_KEY), LANDING_KEY, "left_anti")
-    start = wh.max_value(SOURCE, "launch_id") + 1
-    ids = dense_ids(todo, "launch_id", start=start).select("launch_id", *LANDING_KEY, "api_id", "page_block")
-    ids = ids.checkpoint(eager=True)
-    wh.append(SOURCE, ids)
-
-    pending = ids.select("launch_id", *LANDING_KEY)
-    if recovering:
-        lo, hi = unfinished.agg(F.min("launch_id"), F.max("launch_id")).first()
-        present = wh.table(LAUNCH.name).where(F.col("launch_id").between(lo, hi)).select("launch_id")
-        left_out = unfinished.join(present, "launch_id", "left_anti").select("launch_id", *LANDING_KEY)
-        pending = pending.unionByName(left_out)
-    wh.append(LAUNCH.name, _launch_rows(pending.join(kept, LANDING_KEY), loaded_at), LAUNCH)
-    wh.append(LOADED, landings.join(done, ["page_no", "landed_at"], "left_anti").withColumn("page_block", page_block()))
-
-    stored = _in_blocks(wh.table(RECORDS), blocks).select(*LANDING_KEY)
-    wh.append(RECORDS, batch.join(stored, LANDING_KEY, "left_anti"))
-    archived = _in_blocks(wh.table(ARCHIVE), blocks).select("page_no", "landed_at")
-    new_archive = raw_page_archive(feed, page_log).withColumn("page_block", page_block())
-    wh.append(ARCHIVE, new_archive.join(archived, ["page_no", "landed_at"], "left_anti"))
+    with wh.change() as change:
+        if _load(feed, page_log, change, loaded_at or load_time(), on_error, True, lambda step: None):
+            long = [t for t in LOADED_TABLES if change.exists(t) and change.segments(t) > MOST_SEGMENTS]
+            change.at_once(*[lambda t=t: change.compact(t.name, t.key) for t in TABLES], *[lambda t=t: change.compact(t) for t in long])
     return wh.table(LAUNCH.name)
 
 
+def _load(
+    feed: DataFrame, page_log: DataFrame, change: Change, loaded_at: str, on_error: str, cluster: bool, before_step: Callable[[str], None]
+) -> bool:
+    """Writes the chosen landings of ``feed`` that ``change`` doesn't hold yet; false if there are none."""
+    staged, appending = stage_for_load(FeedPlan(feed, on_error=on_error, loaded_at=loaded_at).flat), change.exists(RECORDS)
+    pages = F.lit(True)
+    if appending:  # narrow columns of the pages in question, which Parquet finds by their range
+        low, high = feed.agg(F.min("page_no"), F.max("page_no")).first()
+        pages = F.col("page_no").between(low, high)
+        staged = staged.join(change.table(RECORDS).where(pages).select(*LANDING_KEY), LANDING_KEY, "left_anti")
+
+    def write_archive() -> None:
+        raw = raw_page_archive(feed, page_log)
+        if change.exists(ARCHIVE):
+            raw = raw.join(change.table(ARCHIVE).where(pages).select("page_no", "landed_at"), ["page_no", "landed_at"], "left_anti")
+        change.append(ARCHIVE, raw)
+
+    before_step(RECORDS)
+    change.at_once(lambda: change.append(RECORDS, staged), write_archive)
+    records = change.table(RECORDS, new_only=True)
+    if appending and records.isEmpty():
+        return False
+    kept = _kept(records, on_error)
+
+    def write_dimension(spec: Table) -> None:
+        rows = first_wins(kept.withColumn(FIRST_PAGE, F.col("page_no")), spec.key, (*spec.columns, FIRST_PAGE))
+        if change.exists(spec.name):
+            rows = insert_if_absent(change.table(spec.name), rows, spec.key)
+        change.append(spec.name, rows, spec, cluster)
+
+    def write_launches() -> None:
+        start = 1 + (change.table(LAUNCH.name).agg(F.max(LAUNCH.key)).first()[0] or 0 if change.exists(LAUNCH.name) else 0)
+        with_ids = dense_ids(kept, LAUNCH.key, start=start, rank=None if appending else "valid_rank" if on_error == "reject_row" else "page_rank")
+        change.append(LAUNCH.name, _launch_rows(with_ids, loaded_at), LAUNCH, cluster)
+
+    def write_rejections() -> None:
+        change.append(REJECTED_PAGES, rejected_pages(records.where(~F.col("page_ok"))))
+        if on_error == "reject_row":
+            change.append(REJECTED_RECORDS, rejected_rows(records))
+
+    writes = {LAUNCH.name: write_launches, REJECTED_PAGES: write_rejections}
+    writes |= {spec.name: lambda spec=spec: write_dimension(spec) for spec in DIMENSIONS}
+
+    def announced(step: str) -> None:
+        before_step(step)
+        writes[step]()
+
+    change.at_once(*[lambda step=step: announced(step) for step in writes])
+    change.at_once(lambda: _check_keys(change, loaded_at), lambda: _write_audit(change, records, on_error))
+    before_step("views")
+    create_views(change.wh)
+    return True
+
+
+def _check_keys(change: Change, loaded_at: str) -> None:
+    """Stores the foreign-key check of the launches just added; refuses the load if a key has no row."""
+    found = foreign_key_check(change.table(LAUNCH.name, new_only=True), {t.name: change.table(t.name) for t in DIMENSIONS})
+    rows = found.collect()  # one row for each foreign key
+    if orphans := [r.fk_column for r in rows if r.orphan_launches]:
+        raise ValueError(f"launches without their dimension row, by {orphans}")
+    stored = change.wh.spark.createDataFrame(rows, found.schema)
+    change.append(KEY_CHECK, stored.select(timestamp_literal(loaded_at).alias("loaded_at"), "*"))
+
+
+def _write_audit(change: Change, records: DataFrame, on_error: str) -> None:
+    loads = F.col("page_ok") if on_error == "reject_page" else F.size("violations") == 0
+    inserted = {t.name: change.table(t.name, new_only=True).select(F.col(FIRST_PAGE).alias("page_no")) for t in DIMENSIONS}
+    change.append(AUDIT, load_audit(records.withColumn("loads", loads), inserted))
+
+
+def file_layout(wh: Warehouse) -> DataFrame:
+    """(table_name, rows, small_files, files_per_lookup) for each table of the star schema.
+
+    ``files_per_lookup`` is the largest number of files whose range of the
+    primary key contains one stored key. It is reached at a file's least key.
+    """
+    reports = []
+    for spec in TABLES:
+        rows = wh.stored_rows(spec.name).groupBy(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+        files = rows.agg(F.count(F.lit(1)).alias("rows"), F.min(spec.key).alias("low"), F.max(spec.key).alias("high")).checkpoint(eager=True)
+        ends = F.array(F.struct(F.col("low").alias("at"), F.lit(1).alias("open")), F.struct((F.col("high") + 1).alias("at"), F.lit(-1).alias("open")))
+        steps = files.select(F.inline(ends)).groupBy("at").agg(F.sum("open").alias("open"))
+        depth = steps.select(F.lit(0).alias("rows"), F.lit(0).alias("small"), F.sum("open").over(Window.orderBy("at")).alias("depth"))
+        sizes = files.select("rows", (F.col("bytes") < SMALL_FILE_BYTES).cast("int").alias("small"), F.lit(0).alias("depth"))
+        total = lambda c, f=F.sum: F.coalesce(f(c), F.lit(0)).cast("long")
+        figures = [total("rows").alias("rows"), total("small").alias("small_files"), total("depth", F.max).alias("files_per_lookup")]
+        reports.append(sizes.union(depth).agg(*figures).select(F.lit(spec.name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def delete_dimension_rows(wh: Warehouse, deleted: DataFrame) -> None:
+    """Deletes the dimension rows that ``deleted`` (entity, entity_id) names.
+
+    Launches of a deleted mission lose its key. Only files that hold such rows
+    are written anew, and all tables change at once.
+    """
+    with wh.change() as change:
+        for column, spec in FOREIGN_KEYS.items():
+            gone = deleted.where(F.col("entity") == spec.name).select(F.col("entity_id").alias(spec.key)).distinct()
+            if column in SET_NULL_ON_DELETE:
+                change.update_rows(LAUNCH.name, column, gone, lambda rows, c=column, g=gone: null_keys(rows, c, g))
+            change.update_rows(spec.name, spec.key, gone, lambda rows, k=spec.key, g=gone: rows.join(g, k, "left_anti"))
+
+
 def merge_newest(wh: Warehouse, table: str, flat_records: DataFrame) -> None:
     """Merge landed records into a table keyed by api_id.
 
@@ -292,6 +340,5 @@ def refresh_dimensions(wh: Warehouse, landed: DataFrame) -> DataFrame:
         reports.append(
             changed.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key_value"), "changed_columns", "seen_at")
         )
-    for name, (rows, spec) in tables.items():
-        wh.replace(name, rows, spec)
+    wh.rewrite_all(tables)
     return reduce(DataFrame.unionByName, reports)

@@ -171,22 +171,3 @@ def test_clustered_files_hold_disjoint_key_ranges(spark, tables_dir):
         .collect()
     )
     assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
-
-
-def test_append_resumes_after_interruption(spark, tables_dir):
-    from liftoff.schema import LAUNCH
-
-    feed, log = read_feed(spark, tables_dir), read_page_log(spark, tables_dir)
-    s = 5
-    early, later = F.col("page_no") < s, F.col("page_no") >= s
-    wh = jobs.new_warehouse(spark)
-    L.full_load(feed.where(early), log.where(early), wh)
-    L.append_load(feed.where(later), log.where(later), wh)
-    complete = wh.table("launch").drop("last_updated_db").checkpoint(eager=True)
-    # Interrupt after the ids were recorded: drop the new launch rows and marks.
-    cut = wh.table(L.SOURCE).where(later).agg(F.min("launch_id")).first()[0]
-    wh.rewrite("launch", wh.table("launch").where(F.col("launch_id") < cut), LAUNCH)
-    wh.rewrite(L.LOADED, wh.table(L.LOADED).where(early))
-    L.append_load(feed.where(later), log.where(later), wh)
-    same(wh.table("launch").drop("last_updated_db"), complete)
-    assert wh.table(L.SOURCE).count() == wh.table("launch").count()
