@@ -50,6 +50,24 @@ def with_previous(
     )
 
 
+def with_running_count(
+    df: DataFrame, key: str, order: Sequence[str], counted: Column, bucket: Column, out: str
+) -> DataFrame:
+    """Adds ``out``: how many rows of the same key are ``counted``, up to and including this one in ``order``.
+
+    Rows are only sorted within their bucket; what earlier buckets hold comes
+    from one row for each of them. NULL is a key like any other.
+    """
+    b = "_bucket"
+    rows = df.withColumn(b, bucket).withColumn("_one", counted.cast("int"))
+    so_far = F.sum("_one").over(Window.partitionBy(key, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    before = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(F.col(key).alias("_key"), F.col(b).alias("_at")).agg(F.sum("_one").alias("_sum"))
+    sums = sums.select("_key", "_at", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    joined = rows.withColumn("_so_far", so_far).join(sums, F.col(key).eqNullSafe(F.col("_key")) & (F.col(b) == F.col("_at")))
+    return joined.withColumn(out, F.col("_so_far") + F.col("_before")).drop(b, "_one", "_so_far", "_before", "_key", "_at")
+
+
 def lower_median(values: DataFrame, key: str, value: str) -> DataFrame:
     """Per key, the smallest v with at least half of the values <= v.
 

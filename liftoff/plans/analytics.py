@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftoff.functions.metrics import is_in, ratio, truncated_percentage
+from liftoff.operators.sequence import day_bucket, with_running_count
 from liftoff.schema import FAILED_STATUSES, FLOWN_STATUSES, SUCCESS_STATUSES
 
 
@@ -95,6 +96,54 @@ def leading_country_view_rows(launch: DataFrame, location: DataFrame) -> DataFra
     )
 
 
+def country_lead_runs(launch: DataFrame, location: DataFrame) -> DataFrame:
+    """Successive years in which a country led, alone or tied: (country_code, first_year, last_year, years, tied_years).
+
+    In a run, year and the country's place among its years grow alike, so their
+    difference names the run.
+    """
+    led = leading_country_per_year(launch, location).where(F.col("year").isNotNull())
+    place = F.row_number().over(Window.partitionBy("country_code").orderBy("year"))
+    leaders = F.count(F.lit(1)).over(Window.partitionBy("year"))
+    runs = led.select("country_code", "year", leaders.alias("leaders"), (F.col("year") - place).alias("run"))
+    return (
+        runs.groupBy("country_code", "run")
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.count(F.lit(1)).alias("years"),
+            F.count_if(F.col("leaders") > 1).alias("tied_years"),
+        )
+        .drop("run")
+    )
+
+
+def family_success_streaks(launch: DataFrame, rocket: DataFrame) -> DataFrame:
+    """Longest and current run of successes of each rocket family; ``launch`` needs its ids.
+
+    The failures before a success number its streak, so streaks are plain
+    groups, however long.
+    """
+    flights = launch.where(flown() & F.col("launch_time").isNotNull()).select("launch_id", "rocket_id", "launch_time", successful().alias("won"))
+    flights = flights.join(rocket.select("rocket_id", "rocket_family"), "rocket_id")
+    order = ["launch_time", "launch_id"]
+    told = with_running_count(flights, "rocket_family", order, ~F.col("won"), day_bucket("launch_time"), "lost")
+    streaks = told.groupBy("rocket_family", "lost").agg(
+        F.count_if("won").alias("n"),
+        F.min(F.when(F.col("won"), F.col("launch_time"))).alias("start"),
+        F.max(F.when(F.col("won"), F.col("launch_time"))).alias("end"),
+    )
+    longest = F.max_by(F.struct("n", "start", "end"), F.struct("n", (-F.col("lost")).alias("earlier")))
+    found = streaks.groupBy("rocket_family").agg(longest.alias("best"), F.max_by("n", "lost").alias("current_streak"))
+    return found.select(
+        "rocket_family",
+        F.col("best.n").alias("longest_streak"),
+        F.col("best.start").alias("streak_start"),
+        F.col("best.end").alias("streak_end"),
+        "current_streak",
+    )
+
+
 def country_share_per_year(launch: DataFrame, location: DataFrame) -> DataFrame:
     counts = country_launches_per_year(launch, location).drop("rank")
     year_total = F.sum("country_launches").over(Window.partitionBy("year"))

@@ -36,6 +36,7 @@ from liftoff.schema import (
 )
 from liftoff.session import fresh_dir
 from liftoff.sources import database as D
+from liftoff.sources.archive import path_profile
 from liftoff.sources.archive import raw_page_archive as archive_rows
 from liftoff.sources.feed import distinct_landing_rows, read_feed, read_page_log, read_table
 from liftoff.sources.warehouse import Warehouse
@@ -159,6 +160,11 @@ def raw_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table(L.ARCHIVE)
 
 
+def archive_path_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the archived pages, with its types and how often it is filled, used or not."""
+    return path_profile(raw_page_archive(spark, tables_dir))
+
+
 def split_page(spark: SparkSession, tables_dir: str) -> int:
     """A page number in the middle of the feed, where an append test starts."""
     top = read_feed(spark, tables_dir).agg(F.max("page_no")).first()[0]
@@ -337,6 +343,16 @@ def approx_heavy_rocket_families(spark: SparkSession, tables_dir: str) -> DataFr
     return A.approx_heavy_rocket_families(_launch(p), p.star.rocket)
 
 
+def family_success_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _plan(spark, tables_dir)
+    return A.family_success_streaks(p.star.launch, p.star.rocket)
+
+
+def country_lead_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = _plan(spark, tables_dir)
+    return A.country_lead_runs(_launch(p), p.star.location)
+
+
 def busiest_spaceports(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _plan(spark, tables_dir)
     return A.busiest_spaceports(_launch(p), p.star.location)
@@ -465,17 +481,18 @@ def unloaded_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.unloaded_launches(flat_ops.flatten_records(read_feed(spark, tables_dir)))
 
 
-def refresh_change_report(spark: SparkSession, tables_dir: str, earlier: datetime | None = None) -> DataFrame:
-    """Launches that a full refresh adds, removes or alters against one at the time ``earlier``.
+def _landed_by(feed: DataFrame, time: datetime | None) -> DataFrame:
+    """The rows of ``feed`` that had landed at a time, by default 14 days before the last landing."""
+    if time is None:
+        last = feed.agg(F.max("landed_at")).first()[0]
+        time = last and last - timedelta(days=14)
+    return feed.where(F.col("landed_at") <= star_ops.timestamp_literal(time))
 
-    By default that is 14 days before the last landing.
-    """
+
+def refresh_change_report(spark: SparkSession, tables_dir: str, earlier: datetime | None = None) -> DataFrame:
+    """Launches that a full refresh adds, removes or alters against one at the time ``earlier``; see ``_landed_by``."""
     feed = read_feed(spark, tables_dir)
-    if earlier is None:
-        last = feed.agg(F.max("landed_at")).first()[0]
-        earlier = last and last - timedelta(days=14)
-    before = feed.where(F.col("landed_at") <= star_ops.timestamp_literal(earlier))
-    return C.load_changes(FeedPlan(before).kept, FeedPlan(feed).kept)
+    return C.load_changes(FeedPlan(_landed_by(feed, earlier)).kept, FeedPlan(feed).kept)
 
 
 def dimension_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,3 +522,30 @@ def database_export(spark: SparkSession, tables_dir: str, url: str | None = None
     wh = _full_load(spark, tables_dir)
     db = D.Database(spark, url or D.derby_memory_url())
     return D.export_star({t.name: wh.table(t.name) for t in TABLES}, db).checkpoint(eager=True)
+
+
+def _staged_plan(feed: DataFrame) -> FeedPlan:
+    """The plan over ``feed`` with its accepted records stored, as several tables are built from them."""
+    plan = FeedPlan(feed)
+    plan.kept = plan.kept.checkpoint(eager=True)
+    return plan
+
+
+def database_append_load(
+    spark: SparkSession, tables_dir: str, start_page: int | None = None, url: str | None = None
+) -> DataFrame:
+    """Exports the pages before ``start_page`` to a relational database, then adds the rest; returns its launch table."""
+    s = split_page(spark, tables_dir) if start_page is None else start_page
+    feed, db = read_feed(spark, tables_dir), D.Database(spark, url or D.derby_memory_url())
+    D.export_star(_staged_plan(feed.where(F.col("page_no") < s)).star.tables(), db)
+    D.append_star(FeedPlan(feed.where(F.col("page_no") >= s)).kept, db, star_ops.load_time())
+    return db.read(LAUNCH.name).toDF(*LAUNCH.columns).checkpoint(eager=True)
+
+
+def database_refresh_sync(
+    spark: SparkSession, tables_dir: str, earlier: datetime | None = None, url: str | None = None
+) -> DataFrame:
+    """Exports an earlier load to a relational database, then changes the rows that differ in the newest; see ``_landed_by``."""
+    feed, db = read_feed(spark, tables_dir), D.Database(spark, url or D.derby_memory_url())
+    D.export_star(_staged_plan(_landed_by(feed, earlier)).star.tables(), db)
+    return D.sync_star(_staged_plan(feed).star.tables(), db)

@@ -1,8 +1,7 @@
-SELECT year, country_code, country_launches FROM (
-  SELECT year, country_code, country_launches,
-    rank() OVER (PARTITION BY year ORDER BY country_launches DESC) AS rk
-  FROM (
-    SELECT CAST(year(la.launch_time) AS INTEGER) AS year, lo.country_code, count(*) AS country_launches
-    FROM launch la JOIN location lo ON la.location_id = lo.location_id
-    WHERE la.status_id IN (3, 4, 7) GROUP BY 1, 2))
-WHERE rk = 1
+SELECT year, country_code, country_launches
+FROM (
+  SELECT year, country_code, sum(n)::BIGINT AS country_launches, max(sum(n)) OVER (PARTITION BY year) AS most
+  FROM (SELECT year(launch_time)::INTEGER AS year, location_id, count(*) AS n FROM launch WHERE status_id IN (3, 4, 7) GROUP BY ALL) site_year
+  JOIN location USING (location_id)
+  GROUP BY year, country_code)
+WHERE country_launches = most

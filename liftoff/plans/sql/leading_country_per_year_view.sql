@@ -1,8 +1,2 @@
-SELECT year, country_launches AS total_launches, country_code AS leading_country FROM (
-  SELECT year, country_code, country_launches,
-    rank() OVER (PARTITION BY year ORDER BY country_launches DESC) AS rk
-  FROM (
-    SELECT CAST(year(la.launch_time) AS INTEGER) AS year, lo.country_code, count(*) AS country_launches
-    FROM launch la JOIN location lo ON la.location_id = lo.location_id
-    WHERE la.status_id IN (3, 4, 7) GROUP BY 1, 2))
-WHERE rk = 1
+SELECT year, country_launches AS total_launches, country_code AS leading_country
+FROM ({leading_country_per_year})

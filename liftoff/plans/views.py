@@ -8,21 +8,17 @@ from __future__ import annotations
 
 from liftoff.schema import FAMILY_STATS_VIEW, LEADING_COUNTRY_VIEW
 
-# Leading launch-site country per year over flown launches (3, 4, 7), ties
-# kept; the count is exposed under total_launches.
+# Countries whose sites have the year's most flown launches (3, 4, 7). Launches
+# are counted once for each site, so a busy one sends few rows to the join.
 LEADING_COUNTRY_SQL = """
-SELECT year, country_launches, country_code
-FROM (
-  SELECT year, country_code, country_launches,
-         RANK() OVER (PARTITION BY year ORDER BY country_launches DESC) AS place
-  FROM (
-    SELECT CAST(year(f.launch_time) AS INT) AS year, d.country_code, COUNT(*) AS country_launches
-    FROM {db}.launch f JOIN {db}.location d ON f.location_id = d.location_id
-    WHERE f.status_id IN (3, 4, 7)
-    GROUP BY CAST(year(f.launch_time) AS INT), d.country_code
-  ) counted
-) ranked
-WHERE place = 1
+WITH site_year AS (
+  SELECT year(launch_time) AS year, location_id, COUNT_IF(status_id IN (3, 4, 7)) AS flown
+  FROM {db}.launch GROUP BY year(launch_time), location_id
+), country_year AS (
+  SELECT year, country_code, SUM(flown) AS total, MAX(SUM(flown)) OVER (PARTITION BY year) AS most
+  FROM site_year JOIN {db}.location USING (location_id) GROUP BY year, country_code
+)
+SELECT year, total, country_code FROM country_year WHERE total = most AND total > 0
 """
 LEADING_COUNTRY_COLUMNS = ("year", "total_launches", "leading_country")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftoff.functions.metrics import page_label
-from liftoff.schema import RECORD, RECORD_FIELDS
+from liftoff.schema import FIELD_BY_NAME, RECORD, RECORD_FIELDS, TABLES
 
 _RESULTS = T.ArrayType(RECORD)
 
@@ -52,3 +54,46 @@ def parse_payload(archive: DataFrame) -> DataFrame:
     return parsed.select("page_no", "landed_at", F.posexplode("p.results").alias("pos", "r")).select(
         "page_no", F.col("pos").cast("int").alias("pos"), "landed_at", "r.*"
     )
+
+
+# Types of JSON values by the first word of their VARIANT schema; numbers have several.
+_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": None}
+_BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
+
+
+def path_profile(archive: DataFrame) -> DataFrame:
+    """(path, occurrences, filled, json_types, in_schema) for every field of the payloads, whatever they hold.
+
+    Names along a path are joined by dots, and ``[]`` stands for the elements
+    of an array. A field is filled unless it is null or an empty string.
+    ``in_schema`` tells whether a column of the star schema comes from it.
+    Payloads are taken apart level by level, and every level is counted before
+    it is shuffled. One that isn't JSON adds nothing.
+    """
+    text = F.col("payload")
+    root = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null")))
+    level = archive.select(F.lit("").alias("path"), root.alias("v"))
+    kind = F.regexp_extract(F.schema_of_variant("v"), "^[A-Z]+", 0)
+    known = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    json_type = F.when(kind.isin(*_JSON_TYPES), known[kind]).otherwise("number")
+    below = F.when(F.col("key").isNull(), F.concat("path", F.lit("[]"))).otherwise(F.concat_ws(".", F.nullif("path", F.lit("")), "key"))
+    counts = []
+    while True:
+        parts = level.lateralJoin(level.sparkSession.tvf.variant_explode(F.col("v").outer()))
+        level = parts.select(below.alias("path"), F.col("value").alias("v"))
+        typed = level.select("path", json_type.alias("json_type"), F.coalesce(F.try_variant_get("v", "$", "string") == "", F.lit(False)).alias("empty"))
+        found = typed.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("n"), F.count_if("empty").alias("empty")).checkpoint(eager=True)
+        if found.isEmpty():
+            break
+        counts.append(found)
+        level = level.where(json_type.isin("object", "array"))
+    sources = [f"results[].{FIELD_BY_NAME[c].path}" for t in TABLES for c in t.columns if c in FIELD_BY_NAME]
+    if not counts:
+        counts = [found]
+    filled = F.sum(F.when(F.col("json_type").isNotNull(), F.col("n") - F.col("empty")).otherwise(0))
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .groupBy("path")
+        .agg(F.sum("n").alias("occurrences"), filled.alias("filled"), F.array_sort(F.collect_set("json_type")).alias("json_types"))
+        .withColumn("in_schema", F.col("path").isin(sources))
+    )
