@@ -23,16 +23,19 @@ BATCH_BYTES = 8 << 20
 
 
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The surviving row of each distinct text: the columns of ``docs``, ``_digest`` and ``_copies``.
+    """The surviving row of each distinct text: the columns of ``docs``, then its digest and the number of copies.
 
     The row with the largest id survives, one of them if the id repeats. Texts
     are equal when they are identical; NULL counts as empty. An id of NULL
     ranks below all others.
     """
-    keyed = docs.select("*", F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("_digest"), F.lit(1).cast("long").alias("_copies"))
+    # Positions stand for names, so that no column of the table can clash with the two added ones.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    keyed = docs.toDF(*names)
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
+    keyed = keyed.select("*", F.sha2(F.coalesce(names[text_at], F.lit("")), 256).alias("digest"), F.lit(1).cast("long").alias("copies"))
     first = keyed.mapInArrow(_merger(id_at, text_at, split=False), keyed.schema)
-    return first.repartition("_digest").mapInArrow(_merger(id_at, text_at, split=True), keyed.schema)
+    return first.repartition("digest").mapInArrow(_merger(id_at, text_at, split=True), keyed.schema)
 
 
 def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -43,7 +46,7 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keeps one of them. See ``distinct_texts`` for NULLs.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    groups = distinct_texts(docs).select("_digest", F.col("doc_id").alias("keep_id"), F.col("_copies").alias("group_size"))
+    groups = distinct_texts(docs).toDF("keep_id", "text", "_digest", "group_size").drop("text")
     return (
         docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("_digest"))
         .join(groups, "_digest")
@@ -53,7 +56,7 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each distinct text; see ``distinct_texts``."""
-    return distinct_texts(docs, id_col, text_col).select(*docs.columns)
+    return distinct_texts(docs, id_col, text_col).drop("digest", "copies").toDF(*docs.columns)
 
 
 def _merger(id_at: int, text_at: int, split: bool):

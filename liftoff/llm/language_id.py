@@ -131,19 +131,16 @@ def _gradients(net: ByteNetwork, x: np.ndarray, target: np.ndarray, weight: np.n
 def fit_language_network(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
     """A network that learned from at most ``SAMPLE`` rows of each language; None without labelled letters.
 
-    The rows with the smallest hashes are taken, spread over ``_STRATA`` groups
-    so that no task ranks all rows of a language. Of a long text, one piece
-    from a place that depends on its hash takes part.
+    The texts with the smallest hashes are taken, spread over ``_STRATA`` groups
+    so that no task ranks all rows of a language. Training draws pieces from all
+    of each text. Repeated rows count once.
     """
-    h = F.xxhash64(text_col, lang_col)
-    piece = F.substring(text_col, (F.pmod(h, F.greatest(F.length(text_col) - 2 * WINDOW, F.lit(1))) + 1).cast("int"), F.lit(2 * WINDOW))
-    ranked = (
-        labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-        .select(F.col(lang_col).alias("lang"), h.alias("h"), piece.alias("piece"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang", F.pmod("h", F.lit(_STRATA))).orderBy("h", "piece")))
-        .filter(F.col("place") <= SAMPLE // _STRATA)
-    )
-    rows = sorted((r.lang, r.piece.encode()) for r in ranked.select("lang", "piece").toLocalIterator())
+    letters = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    letters = letters.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col, lang_col).alias("h"))
+    place = F.row_number().over(Window.partitionBy("lang", F.pmod("h", F.lit(_STRATA))).orderBy("h"))
+    chosen = letters.select("lang", "h").distinct().withColumn("place", place).filter(F.col("place") <= SAMPLE // _STRATA).select("h")
+    sample = letters.join(F.broadcast(chosen), "h").groupBy("h").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
+    rows = sorted((r.lang, r.text.encode()) for r in sample.select("lang", "text").toLocalIterator())
     return train_network([t for _, t in rows], [lang for lang, _ in rows]) if rows else None
 
 

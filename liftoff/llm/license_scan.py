@@ -32,6 +32,52 @@ NOTICES = {
     "All-Rights-Reserved": "All rights reserved.",
 }
 
+#: Passages of the licenses' own texts and standard file headers, as published. Versions and variants differ in them.
+PASSAGES = [
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    ),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    (
+        "GPL-2.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License",
+    ),
+    (
+        "GPL-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License",
+    ),
+    (
+        "LGPL-3.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License",
+    ),
+    (
+        "AGPL-3.0",
+        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License",
+    ),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
+
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 80) -> DataFrame:
     """(doc_id, license, containment, place): the templates that documents contain.

@@ -1,10 +1,12 @@
-"""Near-duplicate documents: an LSH forest proposes partners, full shingle sets confirm them.
+"""Near-duplicate documents: MinHash prefixes propose partners, full shingle sets confirm them.
 
 1. Every text becomes the set of its word shingles, with a MinHash signature.
    Documents with equal sets form one class, which takes part once.
-2. Each tree of the forest orders the classes by its own rotation of the
-   signature. Classes that share a prefix of the order form a region. Where too
-   many do, they are dealt into blocks, and every two blocks form a region.
+2. Several orders of the signature's values each begin with values of their
+   own. Classes that share the first four values of an order form a region.
+   Longer prefixes would part dense regions, but similar pairs with them;
+   therefore a region with too many classes is dealt into blocks, and every two
+   blocks form a region.
 3. In each region the signatures estimate all similarities. A maximum
    spanning tree over them and each member's best partners are proposed.
 4. Proposed pairs are compared on their full sets, and components follow from
@@ -30,7 +32,7 @@ from liftoff.llm.shingles import U, _mixed, shingle_sets, signatures
 #: MinHash values of a signature, kept as groups of four in 64 bits.
 HASHES = 128
 GROUPS = HASHES // 4
-#: Sorted orders. Two sets of similarity 0.8 share the first group of at least one with probability 1 - 3e-5.
+#: Orders of the signature. Two sets of similarity 0.8 share the first group of at least one with probability 1 - 3e-5.
 TREES = 20
 #: Classes in a region, beyond which it is dealt into blocks of half as many.
 REGION = 2048

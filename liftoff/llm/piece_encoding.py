@@ -2,12 +2,13 @@
 
 The pieces of a model never reach across the start of a marked word, so a text
 is encoded word by word; punctuation makes words of its own. Sorted words visit a trie depth first: a forward pass
-keeps, for each prefix, the last piece of its surviving path, and the next word
+keeps, for each prefix, the last piece of its best path, and the next word
 takes up the pass where it parts from the word before.
 
-In a model of merges the path of a prefix is the one in which every two
-neighbouring pieces would also stay apart on their own. Exactly one piece can
-then follow at each position, so survivors need no sum of scores.
+In a model of independent pieces (unigram) the best path has the highest sum of
+scores (Viterbi). In a model of merges (BPE) it is the one in which every two
+neighbouring pieces would also stay apart on their own; exactly one piece can
+then follow at each position, so no sums are needed.
 """
 
 from __future__ import annotations
@@ -30,12 +31,24 @@ SPACE = "\u2581"
 UNITS = regex.compile(rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n+")
 #: Words, and pairs of neighbouring pieces, that a worker remembers.
 CACHE = 800_000
+#: What a character without a piece scores below the worst piece of a unigram model.
+UNKNOWN_PENALTY = 10.0
+_UNIGRAM, _BPE = 1, 2
 
 
 class PieceModel:
-    """The vocabulary of a SentencePiece model that merges pairs (BPE), with byte fallback."""
+    """The vocabulary of a SentencePiece model (unigram or BPE) that takes texts as they are and falls back to bytes."""
 
     def __init__(self, serialized: bytes):
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto  # only here, as it can't be sent to executors
+
+        proto = ModelProto.FromString(serialized)
+        kind, norm = proto.trainer_spec.model_type, proto.normalizer_spec
+        if kind not in (_UNIGRAM, _BPE):
+            raise ValueError("only unigram and BPE models can be encoded")
+        if norm.precompiled_charsmap or norm.remove_extra_whitespaces or not norm.add_dummy_prefix or proto.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError("the model changes texts before it encodes them, or marks words at their end")
+        self.unigram = kind == _UNIGRAM
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
         size = range(model.get_piece_size())
         self.bytes_at = model.piece_to_id("<0x00>")
@@ -48,8 +61,9 @@ class PieceModel:
             raise ValueError("the model has pieces that reach from one word into the next")
         self.openings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
         self.output = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in plain} | {self.bytes_at + b: bytes([b]) for b in range(256)}
+        self.unknown = min((-r for r in self.rank.values()), default=0.0) - UNKNOWN_PENALTY
         self.right, self.left = {}, {}  # the last and first parts of a piece, largest first, each with the rank at which it grows
-        for piece in self.ids:
+        for piece in () if self.unigram else self.ids:
             if piece.strip(SPACE):
                 self._split(piece)
         self.made = {p for p, spine in self.right.items() if spine}
@@ -137,6 +151,35 @@ class PieceModel:
             yield path[::-1]
             before = word
 
+    def best_paths(self, words: list[str]) -> Iterator[list[str]]:
+        """The pieces of each of the sorted words with the highest sum of scores.
+
+        Of equal sums, that with the longer last piece counts. The library adds
+        up a whole text in single precision, so there chance decides such ties.
+        """
+        last: list[int] = []  # by end, where the last piece of the best path to there begins
+        best = [0.0]  # by end, the score of that path
+        before, ids, rank, openings = "", self.ids, self.rank, self.openings
+        begun: list[list[int]] = [[]]  # by end, where pieces begin that may reach further
+        for word in words:
+            shared = len(commonprefix((before, word)))
+            del last[shared:], best[shared + 1 :], begun[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                begins = [b for b in (*begun[-1], end - 1) if word[b:end] in openings]
+                begun.append(begins)
+                paths = [(best[b] - rank[word[b:end]], -b) for b in begins if word[b:end] in ids]
+                if word[end - 1] not in ids:
+                    paths.append((best[end - 1] + self.unknown, 1 - end))
+                score, begin = max(paths)
+                best.append(score)
+                last.append(-begin)
+            path, end = [], len(word)
+            while end:
+                path.append(word[last[end - 1] : end])
+                end = last[end - 1]
+            yield path[::-1]
+            before = word
+
     def _packed(self, pieces: list[str]) -> bytes:
         ids: list[int] = []
         for piece in pieces:
@@ -153,6 +196,10 @@ class PieceModel:
         if len(self.words) + len(new) > CACHE:
             self.words.clear()
         new.difference_update(self.words)
+        if self.unigram:
+            words = sorted(new)
+            self.words.update((w, self._packed(path)) for w, path in zip(words, self.best_paths(words), strict=True))
+            new = set()
         # Further marks before a word merge last, among themselves and with a mark that the word left alone.
         marked = {u: u.lstrip(SPACE) for u in new}
         words = sorted({SPACE * (len(w) < len(u)) + w for u, w in marked.items() if w})

@@ -12,7 +12,7 @@ from liftoff.llm.decontamination import find_benchmark_passages
 from liftoff.llm.exact_duplicates import mark_exact_duplicates
 from liftoff.llm.language_id import identify_language
 from liftoff.llm.lexical_search import search
-from liftoff.llm.license_scan import NOTICES, scan_licenses
+from liftoff.llm.license_scan import NOTICES, PASSAGES, scan_licenses
 from liftoff.llm.near_duplicates import mark_near_duplicates
 from liftoff.llm.piece_encoding import encode_pieces
 from liftoff.llm.quality import fit_quality_model, grade_documents, rating_sample
@@ -71,7 +71,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices that documents contain."""
-    templates = spark.createDataFrame([*NOTICES.items()], "license string, text string")
+    templates = spark.createDataFrame([*NOTICES.items(), *PASSAGES], "license string, text string")
     return scan_licenses(read_table(spark, folder, "documents"), templates)
 
 

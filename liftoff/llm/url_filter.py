@@ -12,6 +12,10 @@ from liftoff.llm.common import cut, small_side
 
 #: Share of the labelled URLs that a combination must occur in together with the label, and share of its URLs that must have the label.
 SUPPORT, CONFIDENCE = 0.0005, 0.7
+#: Bad URLs behind a rule, at least, however few are labelled.
+LEAST_URLS = 10
+#: Standard errors by which a rule's share of bad URLs must lie above that of all URLs: many combinations are tried, so chance finds some.
+SURENESS = 4.0
 #: What a bad URL has as a further token.
 _BAD = "label:bad"
 
@@ -48,13 +52,20 @@ def url_tokens(url: str) -> Column:
 def mine_url_rules(labelled: DataFrame, url_col: str = "url", bad_col: str = "bad", *, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """(tokens, confidence): combinations of URL tokens whose labelled URLs are mostly bad.
 
-    Rows without a URL or label don't take part. A rule is left out if a part
-    of its tokens makes a rule as well.
+    Rows without a URL or label don't take part. A rule needs ``LEAST_URLS`` bad
+    URLs, and a share of bad ones whose lower bound (Wilson) exceeds the share
+    among all. It is left out if a part of its tokens makes a rule as well.
     """
     labelled = labelled.filter(F.col(url_col).isNotNull() & F.col(bad_col).isNotNull())
     baskets = labelled.select(F.concat(url_tokens(url_col), F.when(F.col(bad_col), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(cut(baskets)).associationRules
-    rules = cut(rules.filter(F.col("consequent")[0] == _BAD).select(F.array_sort("antecedent").alias("tokens"), "confidence"))
+    baskets = cut(baskets)
+    total, bad = baskets.agg(F.count(F.lit(1)), F.count_if(F.array_contains("items", _BAD))).first()
+    least = min(1.0, max(support, LEAST_URLS / max(total, 1)))
+    rules = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(baskets).associationRules
+    share, urls, z = F.col("confidence"), F.col("support") * total / F.col("confidence"), SURENESS
+    bound = (share + z * z / (2 * urls) - z * F.sqrt(share * (1 - share) / urls + z * z / (4 * urls * urls))) / (1 + z * z / urls)
+    sure = (F.col("consequent")[0] == _BAD) & (bound > bad / max(total, 1))
+    rules = cut(rules.filter(sure).select(F.array_sort("antecedent").alias("tokens"), "confidence"))
     wider = rules.select(F.col("tokens").alias("part"), F.col("tokens")[0].alias("token"))
     held = (F.size(F.array_except("part", "tokens")) == 0) & (F.size("part") < F.size("tokens"))
     longer = rules.select("tokens", F.explode("tokens").alias("token")).join(wider, "token").filter(held).select("tokens")
@@ -65,7 +76,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame, id_col: str
     """(page_id, host, path, rule, verdict) for every row of ``pages``.
 
     ``rules`` (host, path, verdict) hold for a host and its subdomains where the
-    path begins with theirs; of several, the longest decides. Other URLs are
+    path begins with theirs; of several, the longest decides, and of rules of one
+    length the last in alphabetical order. Other URLs are
     blocked if they have all tokens of a ``mined`` rule, else allowed. A URL
     that is NULL or has no :// has an empty host and path, and is allowed.
     """

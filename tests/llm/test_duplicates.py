@@ -10,6 +10,7 @@ import pytest
 from liftoff.llm import exact_duplicates as exact
 from liftoff.llm import near_duplicates
 from liftoff.llm.components import connected_components
+from liftoff.llm.exact_duplicates import drop_exact_duplicates
 from liftoff.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
 
 SCHEMA = "doc_id long, text string"
@@ -119,3 +120,9 @@ def test_dropping_exact_duplicates_keeps_one_whole_row(spark):
     docs = spark.createDataFrame(rows, SCHEMA + ", _note string")
     assert sorted(map(tuple, exact.drop_exact_duplicates(docs).collect())) == [(3, "", "empty"), (5, "t", "new")]
     assert exact.drop_exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_added_columns_clash_with_none(spark):
+    rows = spark.createDataFrame([(1, "a", "x", 5), (2, "a", "y", 6), (3, None, "z", 7)], "doc_id long, text string, _digest string, _copies int")
+    kept = drop_exact_duplicates(rows)
+    assert kept.columns == rows.columns and {tuple(r) for r in kept.collect()} == {(2, "a", "y", 6), (3, None, "z", 7)}

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from liftoff.llm.decontamination import drop_contaminated, find_benchmark_passages
-from liftoff.llm.license_scan import NOTICES, scan_licenses
+from liftoff.llm.license_scan import NOTICES, PASSAGES, scan_licenses
 from liftoff.llm.url_filter import judge_urls, mine_url_rules
 
 
@@ -67,6 +67,34 @@ def test_licenses_match_a_direct_search(spark):
     assert scan_licenses(documents.limit(0), templates).count() == 0
 
 
+def test_license_texts_and_headers_are_found_among_other_text(spark):
+    gpl = (
+        "/* Copyright (C) 2020 Someone. This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version. */ int main"
+    )
+    mit = "Tool 1.0\n\nCopyright 2021 Someone\n\n" + PASSAGES[0][1].replace(" ", "\n", 9) + ", and to permit persons to whom it is furnished to do so"
+    apache = "# " + PASSAGES[1][1].replace("License.", "License.\n#") + "\n# Unless required by applicable law or agreed to in writing"
+    docs = {1: gpl, 2: gpl.replace("version 3", "version 2"), 3: gpl.replace("GNU General", "GNU Lesser General"), 4: mit, 5: apache, 6: "the license of this program is free"}
+    documents = spark.createDataFrame([*docs.items(), (4, mit)], "doc_id long, text string")
+    templates = spark.createDataFrame([*NOTICES.items(), *PASSAGES, PASSAGES[0], ("Empty", ""), (None, None)], "license string, text string")
+    found = scan_licenses(documents, templates).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "GPL-3.0"), (2, "GPL-2.0"), (3, "LGPL-3.0"), (4, "MIT"), (5, "Apache-2.0")]
+    assert {r.doc_id: r.containment for r in found}[4] == 1.0
+
+
+def test_rules_from_chance_labels_are_refused(spark):
+    """Made up: one host in fifty is bad; the same labels, shuffled, give no rule."""
+    rng = random.Random(4)
+    urls = [f"http://h{i % 50}.example.com/{rng.choice('abcdef')}/{rng.choice('uvwxyz')}" for i in range(3000)]
+    bad = [i % 50 == 7 or rng.random() < 0.2 for i in range(3000)]
+    rules = lambda labels: [r.tokens for r in mine_url_rules(spark.createDataFrame([*zip(urls, labels)], "url string, bad boolean")).collect()]
+    assert rules(bad) == [["host:h7"]]
+    rng.shuffle(bad)
+    assert rules(bad) == []
+    assert mine_url_rules(spark.createDataFrame([], "url string, bad boolean")).count() == 0
+
+
 def test_url_verdicts(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, verdict string")
     # Made up: on casino hosts, only bonus pages are labelled bad.

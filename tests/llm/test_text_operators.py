@@ -40,6 +40,37 @@ def test_pieces_match_the_library_and_decode(spark):
     assert all(decoded[i] == (t or "") for i, t in enumerate(texts[:-1]))
 
 
+def small_unigram_model():
+    """Made up by hand: a few pieces with scores, all bytes, and no changes to the text."""
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    kind = ModelProto.SentencePiece
+    model = ModelProto()
+    for piece, type_ in [("<unk>", kind.UNKNOWN), ("<s>", kind.CONTROL), ("</s>", kind.CONTROL), *[(f"<0x{b:02X}>", kind.BYTE) for b in range(256)]]:
+        model.pieces.add(piece=piece, score=0.0, type=type_)
+    rng = random.Random(5)
+    words = {"".join(rng.choice("abthein") for _ in range(rng.randint(1, 5))) for _ in range(300)} | {*"abthein.,é"}
+    for piece in sorted(words | {"\u2581" + w for w in words if w.isalpha()} | {"\u2581", "\u2581\u2581"}):
+        model.pieces.add(piece=piece, score=-rng.uniform(2, 12))
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    return model
+
+
+def test_unigram_pieces_match_the_library():
+    model = small_unigram_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    own, rng = PieceModel(model.SerializeToString()), random.Random(9)
+    texts = [t or "" for t in ODD_TEXTS] + random_texts() + ["".join(rng.choice("abthein  .,é") for _ in range(rng.randint(1, 90))) for _ in range(600)]
+    pairs = [(i.tolist(), library.encode(t)) for i, t in zip(own.encode(texts), texts, strict=True)]
+    assert all(sorted(a) == sorted(b) for a, b in pairs)  # paths of equal scores can swap two pieces
+    assert sum(a == b for a, b in pairs) > 0.9 * len(pairs)
+    assert [own.decode(i) for i in own.encode(texts)] == texts
+    model.normalizer_spec.remove_extra_whitespaces = True
+    with pytest.raises(ValueError):
+        PieceModel(model.SerializeToString())
+
+
 def test_word_caches_can_overflow(monkeypatch):
     from liftoff.llm import piece_encoding
 
