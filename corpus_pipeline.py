@@ -1,8 +1,13 @@
 """From raw documents to token ids for training, in stages that each store what they keep.
 
 ``run(spark, folder)`` reads ``documents`` and ``benchmark`` there. Every stage
-works on all documents that its predecessor kept, so a stopped run can go on
-from the last stored stage.
+works on all documents that its predecessor kept, and stores them below
+``corpus-...`` in the session's shared folder, under its number from 0. A new
+run can go on from the last stage that an earlier one stored.
+
+A NULL text, one without letters and one that repeats go in the first two
+stages. Very long texts, further columns and repeated ids are kept as they are,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -53,10 +58,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of the last stage over all documents of ``sf_dir``."""
-    docs, folder = read_table(spark, sf_dir, "documents"), fresh_dir(spark, "corpus")
-    for i, (_, stage) in enumerate(STAGES):
+def run(spark: SparkSession, sf_dir: str, done: int = 0, stored: str | None = None) -> DataFrame:
+    """The result of the last stage over all documents of ``sf_dir``.
+
+    To go on after a stop, name the number of stages ``done`` and the folder
+    in which the last of them is ``stored``.
+    """
+    docs, folder = spark.read.parquet(stored) if stored else read_table(spark, sf_dir, "documents"), fresh_dir(spark, "corpus")
+    for i, (_, stage) in list(enumerate(STAGES))[done:]:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
     return docs
