@@ -30,7 +30,7 @@ SPACE = "\u2581"
 #: What pieces never leave: letters or other characters, with the marks before them, and line ends.
 UNITS = regex.compile(rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n+")
 #: Words, and pairs of neighbouring pieces, that a worker remembers.
-CACHE = 500_000
+CACHE = 800_000
 #: What a character without a piece scores below the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
 _UNIGRAM, _BPE = 1, 2
