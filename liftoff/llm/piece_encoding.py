@@ -14,12 +14,12 @@ then follow at each position, so no sums are needed.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from liftoff.llm.common import received, send, text_blocks
 
 SPACE = "\u2581"
 #: What pieces never leave: letters or other characters, with the marks before them, and line ends.
-UNITS = regex.compile(rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n+")
+UNITS = re.compile(rf"{SPACE}*[^\W\d_²³¹¼½¾]+|{SPACE}*(?:[^\w{SPACE}\n]+|[\d_²³¹¼½¾]+)+|{SPACE}+|\n+")
 #: Words, and pairs of neighbouring pieces, that a worker remembers.
 CACHE = 800_000
 #: What a character without a piece scores below the worst piece of a unigram model.
@@ -56,6 +56,7 @@ class PieceModel:
             raise ValueError("the model has no byte pieces, so it can't encode every text")
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
         self.rank = {p: -model.get_score(i) for p, i in self.ids.items()}
         if any(len(UNITS.findall(p)) != 1 for p in self.ids):
             raise ValueError("the model has pieces that reach from one word into the next")
@@ -115,23 +116,25 @@ class PieceModel:
         self.left[piece] = [own, *grown(self.left[parts[0]])]
 
     def _stay_apart(self, a: str, b: str) -> bool:
-        """Whether ``a`` followed by ``b`` keeps its border: no parts meet there and merge before one of them grows."""
-        if (known := self.apart.get((a, b))) is None:
-            known = not any(
-                (rank := self.rank.get(x + y)) is not None and rank < x_grows and rank <= y_grows
-                for x, x_grows in self.right.get(a, [(a, float("inf"))])
-                for y, y_grows in self.left.get(b, [(b, float("inf"))])
-            )
-            if len(self.apart) > CACHE:
-                self.apart.clear()
-            self.apart[a, b] = known
+        """Whether ``a`` followed by ``b`` keeps its border: no parts meet there and merge before one of them grows.
+
+        The answer is kept in ``apart``.
+        """
+        known = not any(
+            (rank := self.rank.get(x + y)) is not None and rank < x_grows and rank <= y_grows
+            for x, x_grows in self.right.get(a, [(a, float("inf"))])
+            for y, y_grows in self.left.get(b, [(b, float("inf"))])
+        )
+        if len(self.apart) > CACHE:
+            self.apart.clear()
+        self.apart[a, b] = known
         return known
 
     def encode_words(self, words: list[str]) -> Iterator[list[str]]:
         """The pieces of each of the sorted words, none of which begins with more than one mark."""
         last: list[str] = []  # by end, the last piece of the path to there
         begun: list[list[int]] = [[]]  # by end, where pieces begin that may reach further
-        before, openings, made = "", self.openings, self.made
+        before, openings, made, apart = "", self.openings, self.made, self.apart
         for word in words:
             shared = len(commonprefix((before, word)))
             del last[shared:], begun[shared + 1 :]
@@ -141,9 +144,13 @@ class PieceModel:
                 begun.append(begins)
                 for begin in begins:
                     piece = word[begin:end]
-                    if (piece in made or end - begin == 1) and (not begin or self._stay_apart(last[begin - 1], piece)):
-                        last.append(piece)
-                        break
+                    if piece not in made and end - begin > 1:
+                        continue
+                    if begin and (known := apart.get(pair := (last[begin - 1], piece))) is not True:
+                        if known is False or not self._stay_apart(*pair):
+                            continue
+                    last.append(piece)
+                    break
             path, end = [], len(word)
             while end:
                 path.append(last[end - 1])
@@ -181,13 +188,11 @@ class PieceModel:
             before = word
 
     def _packed(self, pieces: list[str]) -> bytes:
-        ids: list[int] = []
+        """The ids of ``pieces`` as bytes; a piece that has none is spelt in byte pieces."""
         for piece in pieces:
-            if (i := self.ids.get(piece)) is not None:
-                ids.append(i)
-            else:
-                ids += [self.bytes_at + b for b in piece.encode()]
-        return np.array(ids, dtype=np.int32).tobytes()
+            if piece not in self.packed:
+                self.packed[piece] = np.array([self.bytes_at + b for b in piece.encode()], dtype=np.int32).tobytes()
+        return b"".join([self.packed[piece] for piece in pieces])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
