@@ -186,3 +186,12 @@ def test_stream_resumes_from_its_checkpoint(spark):
         feed.where(part).coalesce(1).write.mode("append").parquet(f"{base}/landed")
         run_available(loader, landing_stream(spark, f"{base}/landed"), f"{base}/checkpoint")
     _check_equals_full_load(loader, feed)
+
+
+def test_a_backlog_of_files_is_one_batch(spark):
+    base = fresh_dir(spark, "backlog")
+    _small_feed(spark).repartition(3, "pos").write.parquet(f"{base}/landed")
+    merged = []
+    loader = PageLoader(Warehouse(spark, f"{base}/warehouse"))
+    run_available(loader, landing_stream(spark, f"{base}/landed"), f"{base}/checkpoint", lambda rows, _: merged.append(rows.count()))
+    assert merged == [_small_feed(spark).count()]
