@@ -104,10 +104,13 @@ class LatestVersionMerger:
         order = F.struct(*LANDING_ORDER)
         rec = F.struct(*[c for c in VERSION_COLUMNS if c != "api_id"], "page_no", "pos")
         per_landing = flat.groupBy("api_id", "page_no", "landed_at").agg(F.max_by(rec, order).alias("v"))
-        landing_key = ["api_id", "page_no", "landed_at"]
-        per_landing = per_landing.withColumn(BLOCK, page_block()).checkpoint(eager=True)
-        if per_landing.isEmpty():
-            return
+        with wh.staged(per_landing.withColumn(BLOCK, page_block())) as per_landing:
+            if not per_landing.isEmpty():
+                self._merge_landings(per_landing)
+
+    def _merge_landings(self, per_landing: DataFrame) -> None:
+        """Merges the newest version ``v`` of each id in each landing."""
+        wh, landing_key = self.wh, ["api_id", "page_no", "landed_at"]
         # The landings of each id are a set, stored first. Counts come from it,
         # so a batch that stopped anywhere and runs again changes nothing twice.
         blocks = partition_values(per_landing, BLOCK)
