@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftoff.functions.metrics import page_label
+from liftoff.operators.flatten import flatten_page
 from liftoff.schema import FIELD_BY_NAME, RECORD, RECORD_FIELDS, TABLES
 
 _RESULTS = T.ArrayType(RECORD)
@@ -46,6 +47,57 @@ def raw_page_archive(feed: DataFrame, page_log: DataFrame) -> DataFrame:
     )
 
 
+def landed_pages(feed: DataFrame, page_log: DataFrame) -> DataFrame:
+    """The rows of :func:`raw_page_archive` with all that is needed to load from them, grouped in one shuffle by page.
+
+    ``positions`` holds the position of each result, and ``is_latest`` tells the
+    last landing of a page that has records. Landings that the log doesn't
+    know as successful are ``withheld`` from the archive, but load all the same.
+    Records travel as JSON text, which takes less room than their many fields.
+    """
+    record = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
+    records = feed.select("page_no", "landed_at", F.struct("pos", record.alias("text")).alias("r"))
+    logged = page_log.where(F.col("http_status") == 200).select("page_no", "landed_at", F.struct("count", "next").alias("head"))
+    landings = (
+        records.unionByName(logged, allowMissingColumns=True)
+        .repartition("page_no")
+        .groupBy("page_no", "landed_at")
+        .agg(F.array_sort(F.array_distinct(F.collect_list("r"))).alias("r"), F.max("head").alias("head"))
+    )
+    filled = F.when(F.size("r") > 0, F.col("landed_at"))
+    head = F.to_json("head", {"ignoreNullFields": "false"})
+    return landings.withColumn("_latest", F.max(filled).over(Window.partitionBy("page_no"))).select(
+        "page_no",
+        "landed_at",
+        page_label(F.col("page_no")).alias("page_label"),
+        F.size("r").cast("bigint").alias("records"),
+        F.concat(F.coalesce(F.rtrim(head, F.lit("}")), F.lit('{"count":null,"next":null')), F.lit(',"results":['), F.array_join("r.text", ","), F.lit("]}")).alias("payload"),
+        F.col("r.pos").alias("positions"),
+        F.coalesce(filled == F.col("_latest"), F.lit(False)).alias("is_latest"),
+        F.col("head").isNull().alias("withheld"),
+    )
+
+
+def latest_records(landed: DataFrame) -> DataFrame:
+    """Flat records of the last landing of each page of :func:`landed_pages`, with ``page_ok`` and their ranks, see ``stage_for_load``.
+
+    A page is one row here, so it is judged as a whole without bringing its records together again.
+    """
+    parsed = F.from_json("payload", T.StructType([T.StructField("results", _RESULTS)])).results
+    pages = landed.where("is_latest").select("page_no", "landed_at", "positions", flatten_page(parsed).alias("flat"))
+    judged = pages.withColumn("valid", F.transform("flat", lambda r: F.size(r.violations) == 0))
+    rank = F.transform("valid", lambda _, i: F.size(F.filter(F.slice("valid", 1, i + 1), lambda ok: ok)))
+    rows = judged.select(
+        "page_no",
+        "landed_at",
+        F.forall("valid", lambda ok: ok).alias("page_ok"),
+        F.posexplode(F.arrays_zip("positions", "flat", rank.alias("valid_rank"))).alias("_i", "r"),
+    )
+    return rows.select(
+        "page_no", F.col("r.positions").alias("pos"), "landed_at", "r.flat.*", "page_ok", (F.col("_i") + 1).alias("page_rank"), F.col("r.valid_rank").cast("bigint").alias("valid_rank")
+    )
+
+
 def parse_payload(archive: DataFrame) -> DataFrame:
     """Feed rows back from archived envelopes (one row per record)."""
     parsed = archive.select(

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftoff.operators.flatten import stage_for_load
 from liftoff.operators.keys import dense_ids
@@ -11,7 +12,11 @@ from liftoff.plans import analytics as A
 from liftoff.plans import jobs
 from liftoff.plans.feed_plan import FeedPlan
 from liftoff.schema import DIMENSIONS
-from liftoff.sources.feed import read_feed
+from liftoff.session import fresh_dir
+from liftoff.sources.archive import landed_pages, latest_records, raw_page_archive
+from liftoff.sources.feed import read_feed, read_page_log
+from liftoff.sources.warehouse import Warehouse
+from tests.conftest import assert_same_rows
 
 
 def plan_text(df, capsys):
@@ -32,6 +37,22 @@ def test_staging_shuffles_once_by_page(plan, capsys):
     assert exchanges[0][1].startswith("page_no")
 
 
+def test_a_full_load_brings_pages_together_once(spark, data_root, plan, capsys):
+    log = read_page_log(spark, f"{data_root}/sf0.001")
+    first = log.agg(F.min("page_no")).first()[0]
+    log = log.where(F.col("page_no") > first)  # a page that the log lacks loads, but isn't archived
+    landed = landed_pages(plan.feed, log)
+    assert plan_text(landed, capsys).count("Exchange") == 1
+    wh = Warehouse(spark, fresh_dir(spark, "landed"))
+    wh.replace("landed", landed)
+    stored = wh.stored_rows("landed")
+    records, expected = latest_records(stored), stage_for_load(plan.flat)
+    assert "Exchange" not in plan_text(records, capsys)
+    assert_same_rows(records.select(*expected.columns).collect(), expected.collect())
+    archive = raw_page_archive(plan.feed, log)
+    assert_same_rows(wh.table("landed").select(*archive.columns).collect(), archive.collect())
+
+
 def test_dimensions_limit_before_the_shuffle(plan, capsys):
     for spec in DIMENSIONS:
         text = plan_text(dimension(plan.kept, spec), capsys)
