@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,9 +109,39 @@ def parse_payload(archive: DataFrame) -> DataFrame:
     )
 
 
-# Types of JSON values by the first word of their VARIANT schema; numbers have several.
-_JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": None}
-_BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): None}
+_FIELD_COUNTS = "array<struct<path string, json_type string, n bigint, empty bigint>>"
+
+
+def _named_once(pairs: list[tuple[str, object]]) -> dict:
+    found = dict(pairs)
+    if len(found) < len(pairs):
+        raise ValueError("a name occurs twice in one object")
+    return found
+
+
+def _constant(name: str) -> None:
+    if name != "NaN":
+        raise ValueError(f"{name} isn't JSON")
+
+
+def _count_fields(payload: str | None) -> list[tuple]:
+    """(path, json_type, n, empty) for the fields of one payload, a bare NaN counting as null; none if it isn't JSON."""
+    try:
+        root = json.loads(payload or "", object_pairs_hook=_named_once, parse_constant=_constant)
+    except (ValueError, RecursionError):
+        return []
+    counts: Counter = Counter()
+    rest = [("", root)]
+    while rest:
+        path, value = rest.pop()
+        if isinstance(value, dict):
+            below = [(f"{path}.{k}" if path else k, v) for k, v in value.items()]
+        else:
+            below = [(f"{path}[]", v) for v in value] if isinstance(value, list) else []
+        counts.update((p, _JSON_TYPES.get(type(v), "number"), v == "") for p, v in below)
+        rest += [x for x in below if isinstance(x[1], (dict, list))]
+    return [(path, kind, n, n if empty else 0) for (path, kind, empty), n in counts.items()]
 
 
 def path_profile(archive: DataFrame) -> DataFrame:
@@ -119,32 +150,15 @@ def path_profile(archive: DataFrame) -> DataFrame:
     Names along a path are joined by dots, and ``[]`` stands for the elements
     of an array. A field is filled unless it is null or an empty string.
     ``in_schema`` tells whether a column of the star schema comes from it.
-    Payloads are taken apart level by level, and every level is counted before
-    it is shuffled. One that isn't JSON adds nothing.
+    Each payload is parsed once and gives one count for each of its paths. One
+    that isn't JSON adds nothing.
     """
-    text = F.col("payload")
-    root = F.coalesce(F.try_parse_json(text), F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null")))
-    level = archive.select(F.lit("").alias("path"), root.alias("v"))
-    kind = F.regexp_extract(F.schema_of_variant("v"), "^[A-Z]+", 0)
-    known = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
-    json_type = F.when(kind.isin(*_JSON_TYPES), known[kind]).otherwise("number")
-    below = F.when(F.col("key").isNull(), F.concat("path", F.lit("[]"))).otherwise(F.concat_ws(".", F.nullif("path", F.lit("")), "key"))
-    counts = []
-    while True:
-        parts = level.lateralJoin(level.sparkSession.tvf.variant_explode(F.col("v").outer()))
-        level = parts.select(below.alias("path"), F.col("value").alias("v"))
-        typed = level.select("path", json_type.alias("json_type"), F.coalesce(F.try_variant_get("v", "$", "string") == "", F.lit(False)).alias("empty"))
-        found = typed.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("n"), F.count_if("empty").alias("empty")).checkpoint(eager=True)
-        if found.isEmpty():
-            break
-        counts.append(found)
-        level = level.where(json_type.isin("object", "array"))
+    counts = archive.select(F.inline(F.udf(_count_fields, _FIELD_COUNTS)("payload")))
     sources = [f"results[].{FIELD_BY_NAME[c].path}" for t in TABLES for c in t.columns if c in FIELD_BY_NAME]
-    if not counts:
-        counts = [found]
     filled = F.sum(F.when(F.col("json_type").isNotNull(), F.col("n") - F.col("empty")).otherwise(0))
     return (
-        reduce(DataFrame.unionByName, counts)
+        counts.groupBy("path", "json_type")
+        .agg(F.sum("n").alias("n"), F.sum("empty").alias("empty"))
         .groupBy("path")
         .agg(F.sum("n").alias("occurrences"), filled.alias("filled"), F.array_sort(F.collect_set("json_type")).alias("json_types"))
         .withColumn("in_schema", F.col("path").isin(sources))

@@ -42,3 +42,10 @@ def test_paths_of_unknown_payloads(spark):
         "results[].new.field": (1, 1, ["boolean"], False),
     }
     assert path_profile(spark.createDataFrame([], "payload string")).count() == 0
+
+
+def test_paths_are_counted_in_one_pass(spark, capsys):
+    archive = spark.createDataFrame([('{"a": {"b": {"c": [1]}}}',)], "payload string")
+    capsys.readouterr()
+    path_profile(archive).explain(mode="simple")
+    assert capsys.readouterr().out.count("Scan ") == 1
