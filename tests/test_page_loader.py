@@ -178,6 +178,22 @@ def test_partitioned_tables_get_one_file_per_block(spark):
         assert len(wh.table(table).inputFiles()) == 20
 
 
+def test_blocks_change_side_by_side_from_their_own_rows(spark):
+    wh, mode = Warehouse(spark, fresh_dir(spark, "blocks")), "spark.sql.sources.partitionOverwriteMode"
+    names, before = [f"t{i}" for i in range(6)], spark.conf.get(mode)
+    spark.conf.set(mode, "static")
+    try:
+        rows = spark.range(100).selectExpr("id", "id % 4 AS block")
+        wh.at_once(*[lambda t=t: wh.overwrite_partitions(t, rows, "block", [0, 1, 2, 3]) for t in names])
+        grown = lambda t: wh.table(t).where("block = 1").selectExpr("id + 1000 AS id", "block")
+        wh.at_once(*[lambda t=t: wh.overwrite_partitions(t, grown(t), "block", [1, 2]) for t in names])
+        assert spark.conf.get(mode).lower() == "static"
+    finally:
+        spark.conf.set(mode, before)
+    wanted = sorted(i + 1000 * (i % 4 == 1) for i in range(100) if i % 4 != 2)
+    assert all(sorted(r.id for r in wh.table(t).collect()) == wanted for t in names)
+
+
 def test_stream_resumes_from_its_checkpoint(spark):
     feed = _small_feed(spark)
     base = fresh_dir(spark, "resume")
