@@ -129,6 +129,16 @@ def test_tables_stay_compact_and_equal_one_full_load(spark, data_root):
     assert all(r.small_files <= MOST_FILES and 1 <= r.files_per_lookup <= MOST_FILES for r in found.values())
 
 
+def test_later_pages_are_loaded_from_their_archive(spark):
+    feed = feed_frame(spark, worked_pages())
+    log, wh = page_log(spark, feed), jobs.new_warehouse(spark)
+    L.full_load(feed.where("page_no < 1"), log.where("page_no < 1"), wh)
+    for _ in range(2):  # the second run finds its pages and adds nothing
+        L.append_load(feed.where("page_no >= 1"), log.where("page_no >= 1"), wh)
+        later = wh.stored_rows(L.ARCHIVE).where("page_no >= 1")
+        assert later.where("size(positions) = records").count() == later.count() == log.where("page_no >= 1").count()
+
+
 def segment(name, megabytes, low, high, files=1):
     return {"id": name, "files": files, "bytes": megabytes << 20, "low": low, "high": high, "sorted": True, "hidden": []}
 
