@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from liftoff.operators.flatten import flatten_records
 from liftoff.operators.integrity import foreign_key_check
 from liftoff.plans import jobs
 from liftoff.plans import load as L
@@ -139,6 +140,18 @@ def test_later_pages_are_loaded_from_their_archive(spark):
         assert later.where("size(positions) = records").count() == later.count() == log.where("page_no >= 1").count()
 
 
+def test_refreshed_dimensions_follow_the_newest_landing_however_often_it_came(spark):
+    feed = feed_frame(spark, worked_pages())
+    newer = feed.withColumn("landed_at", F.expr("landed_at + INTERVAL 1 DAY")).withColumn("status", F.col("status").withField("name", F.lit("Renamed")))
+    wh = jobs.new_warehouse(spark)
+    L.full_load(feed, page_log(spark, feed), wh)
+    tables = {t.name for t in spark.catalog.listTables(wh.database)}
+    changed = L.refresh_dimensions(wh, flatten_records(feed.union(newer).union(newer)))
+    keys = {r.status_id for r in wh.table("status").where("status_name = 'Renamed'").collect()}
+    assert keys and sorted(r.key_value for r in changed.where("table_name = 'status'").collect()) == sorted(keys)
+    assert {t.name for t in spark.catalog.listTables(wh.database)} == tables  # no copy of all landings stays
+
+
 def segment(name, megabytes, low, high, files=1):
     return {"id": name, "files": files, "bytes": megabytes << 20, "low": low, "high": high, "sorted": True, "hidden": []}
 
