@@ -14,7 +14,7 @@ from liftoff.plans import jobs
 from liftoff.plans.feed_plan import FeedPlan
 from liftoff.plans.load import COUNTER_HISTORY, SITE_GROUP, merge_counter_history
 from liftoff.schema import DIMENSIONS, LAUNCH
-from liftoff.session import fresh_dir
+from liftoff.session import SHORT_METHODS, fresh_dir
 from liftoff.sources.feed import read_feed
 from liftoff.sources.warehouse import Warehouse
 from liftoff.streaming.page_load import PageLoader, landing_stream, run_available
@@ -211,3 +211,12 @@ def test_a_backlog_of_files_is_one_batch(spark):
     loader = PageLoader(Warehouse(spark, f"{base}/warehouse"))
     run_available(loader, landing_stream(spark, f"{base}/landed"), f"{base}/checkpoint", lambda rows, _: merged.append(rows.count()))
     assert merged == [_small_feed(spark).count()]
+
+
+def test_merges_run_in_methods_that_the_jvm_compiles(spark):
+    name, limit = SHORT_METHODS
+    before, during = spark.conf.get(name), []
+    loader = PageLoader(Warehouse(spark, fresh_dir(spark, "test")), lambda wh, blocks: during.append(wh.spark.conf.get(name)))
+    # A made-up record.
+    loader.merge(feed_frame(spark, [[record("L1", 1, "Alpha", None, 100, 1, "USA", 5, 3, "2020-01-10T00:00:00Z")]]))
+    assert during == [limit] and spark.conf.get(name) == before
