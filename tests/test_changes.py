@@ -122,6 +122,18 @@ def test_deletion_rewrites_only_files_with_deleted_rows(spark):
     assert {r.launch_id: r for r in wh.table(LAUNCH.name).collect()} == after
 
 
+def test_few_deleted_keys_are_sent_to_the_rows(spark, monkeypatch, capsys):
+    wh = jobs.new_warehouse(spark)
+    wh.replace("mission", spark.range(5).select(F.col("id").cast("int").alias("mission_id")))
+    for_all = lambda self, table, key, keys, update: update(wh.table("mission").withColumnRenamed("mission_id", key)).explain()
+    monkeypatch.setattr(Change, "update_rows", for_all)
+    gone = spark.createDataFrame([("mission", 1)], "entity string, entity_id int").checkpoint(eager=True)
+    capsys.readouterr()
+    L.delete_dimension_rows(wh, gone)
+    plans = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plans and "SortMergeJoin" not in plans
+
+
 def test_tables_stay_compact_and_equal_one_full_load(spark, data_root):
     tables_dir = f"{data_root}/sf0.001"
     found = {r.table_name: r for r in jobs.append_compaction(spark, tables_dir).collect()}
