@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,33 +50,56 @@ def raw_page_archive(feed: DataFrame, page_log: DataFrame) -> DataFrame:
     )
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the records of a landing that lie in the same batch, with their JSON texts compressed together."""
+    for batch in batches:
+        landings = pa.Table.from_batches([batch]).group_by(["page_no", "landed_at"], use_threads=False)
+        found = landings.aggregate([("pos", "list"), ("text", "list")]).combine_chunks()
+        codec = pa.Codec("zstd", compression_level=3)
+        texts = ["\n".join(t.as_py()).encode() for t in found["text_list"]]
+        columns = [found["page_no"], found["landed_at"], found["pos_list"], [len(t) for t in texts], [codec.compress(t, asbytes=True) for t in texts]]
+        yield from pa.table(columns, ["page_no", "landed_at", "positions", "bytes", "packed"]).to_batches()
+
+
+def _unpacked(parts: list) -> list[str]:
+    """The texts of all ``parts`` of one landing, in their order; JSON texts hold no line breaks."""
+    return [t for p in parts for t in pa.decompress(p.packed, p.bytes, "zstd", asbytes=True).decode().split("\n")]
+
+
 def landed_pages(feed: DataFrame, page_log: DataFrame) -> DataFrame:
     """The rows of :func:`raw_page_archive` with all that is needed to load from them, grouped in one shuffle by page.
 
     ``positions`` holds the position of each result, and ``is_latest`` tells the
     last landing of a page that has records. Landings that the log doesn't
     know as successful are ``withheld`` from the archive, but load all the same.
-    Records travel as JSON text, which takes less room than their many fields.
+    Records of a landing repeat much of each other, so they are shuffled as
+    compressed JSON texts, together as far as they lie together in the feed.
     """
     record = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
-    records = feed.select("page_no", "landed_at", F.struct("pos", record.alias("text")).alias("r"))
+    records = feed.select("page_no", "landed_at", "pos", record.alias("text")).mapInArrow(
+        _packed, "page_no bigint, landed_at timestamp_ntz, positions array<int>, bytes bigint, packed binary"
+    )
     logged = page_log.where(F.col("http_status") == 200).select("page_no", "landed_at", F.struct("count", "next").alias("head"))
+    part = F.when(F.col("packed").isNotNull(), F.struct("positions", "bytes", "packed"))
     landings = (
         records.unionByName(logged, allowMissingColumns=True)
         .repartition("page_no")
         .groupBy("page_no", "landed_at")
-        .agg(F.array_sort(F.array_distinct(F.collect_list("r"))).alias("r"), F.max("head").alias("head"))
+        .agg(F.collect_list(part).alias("parts"), F.max("head").alias("head"))
     )
-    filled = F.when(F.size("r") > 0, F.col("landed_at"))
+    filled = F.when(F.size("parts") > 0, F.col("landed_at"))
+    texts = F.udf(_unpacked, "array<string>", useArrow=False)("parts")
+    results = F.arrays_zip(F.flatten("parts.positions"), texts).cast("array<struct<pos: int, text: string>>")
     head = F.to_json("head", {"ignoreNullFields": "false"})
-    return landings.withColumn("_latest", F.max(filled).over(Window.partitionBy("page_no"))).select(
+    latest = F.coalesce(filled == F.max(filled).over(Window.partitionBy("page_no")), F.lit(False))
+    return landings.withColumn("is_latest", latest).withColumn("r", F.array_sort(F.array_distinct(results))).select(
         "page_no",
         "landed_at",
         page_label(F.col("page_no")).alias("page_label"),
         F.size("r").cast("bigint").alias("records"),
         F.concat(F.coalesce(F.rtrim(head, F.lit("}")), F.lit('{"count":null,"next":null')), F.lit(',"results":['), F.array_join("r.text", ","), F.lit("]}")).alias("payload"),
         F.col("r.pos").alias("positions"),
-        F.coalesce(filled == F.col("_latest"), F.lit(False)).alias("is_latest"),
+        "is_latest",
         F.col("head").isNull().alias("withheld"),
     )
 

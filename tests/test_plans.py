@@ -12,7 +12,7 @@ from liftoff.plans import analytics as A
 from liftoff.plans import jobs
 from liftoff.plans.feed_plan import FeedPlan
 from liftoff.schema import DIMENSIONS
-from liftoff.session import fresh_dir
+from liftoff.session import fresh_dir, setting
 from liftoff.sources.archive import landed_pages, latest_records, raw_page_archive
 from liftoff.sources.feed import read_feed, read_page_log
 from liftoff.sources.warehouse import Warehouse
@@ -53,6 +53,17 @@ def test_a_full_load_brings_pages_together_once(spark, data_root, plan, capsys):
     assert_same_rows(wh.table("landed").select(*archive.columns).collect(), archive.collect())
 
 
+def test_landings_are_shuffled_compressed_however_their_rows_lie(spark, data_root, plan, capsys):
+    log = read_page_log(spark, f"{data_root}/sf0.001")
+    scattered = plan.feed.union(plan.feed).repartition(3, "pos").sortWithinPartitions("id")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        landed = landed_pages(scattered, log)
+        archive = raw_page_archive(plan.feed, log)
+        assert_same_rows(landed.where("not withheld").select(*archive.columns).collect(), archive.collect())
+    shuffled = plan_text(landed_pages(plan.feed, log), capsys).split("Exchange")[1]
+    assert "packed" in shuffled and "MapInArrow" in shuffled
+
+
 def test_dimensions_limit_before_the_shuffle(plan, capsys):
     for spec in DIMENSIONS:
         text = plan_text(dimension(plan.kept, spec), capsys)
