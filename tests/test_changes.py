@@ -1,5 +1,7 @@
 """Changes of a warehouse: all or nothing, file by file, and compact afterwards."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,6 +193,15 @@ def test_foreign_key_check_finds_rows_removed_by_hand(spark):
     assert {tuple(r[1:]) for r in empty.collect()} == {(0, 0, 0, 0)} and empty.count() == 5
 
 
+def test_foreign_key_check_shuffles_known_keys_once(spark, capsys):
+    star = FeedPlan(feed_frame(spark, worked_pages())).star
+    dims = {t.name: spark.createDataFrame(star.table(t.name).collect(), star.table(t.name).schema) for t in DIMENSIONS}
+    capsys.readouterr()
+    foreign_key_check(star.launch, dims).explain()
+    by = re.findall(r"hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert any("fk_column" in columns for columns in by) and not any("known" in columns for columns in by)
+
+
 def test_audit_accounts_for_every_record(spark, data_root):
     tables_dir = f"{data_root}/odd"
     feed, log = read_feed(spark, tables_dir), read_page_log(spark, tables_dir)
